@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CATEGORIES = [
     "comma", "tilde", "empty", "format_or_control", "combining_mark",
@@ -14,7 +15,7 @@ CATEGORIES = [
 ]
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def _not_nfc(tokens: pd.Series) -> pd.Series:
     """True where a token differs from its NFC form (Arrow-batched)."""
     return tokens.map(lambda t: t is not None and not unicodedata.is_normalized("NFC", t))
