@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import approx, hygiene, profiles, scoring
+from ..sources import tables
 from ..sources.documents import trigrams_from_text
 from ..operators import counts as C
 from ..operators import statistics
@@ -98,7 +99,7 @@ def trigrams_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = inputs.documents(spark, data_dir)
     # The table may arrive as one large file: spread documents over tasks
     # before tokenising.
-    docs = docs.repartition(spark.sparkContext.defaultParallelism)
+    docs = tables.spread_narrow_scan(spark, docs)
     return trigrams_from_text(docs, "text", F.lit(2000) + F.col("doc_id") % 10)
 
 

@@ -15,12 +15,13 @@ def parse_ngram_records(raw: DataFrame, mode: str = "permissive") -> DataFrame:
     record fail the job, as the original pipeline did; ``"permissive"`` leaves
     the decision to the caller through ``reason``.
     """
+    # The line is split once. The typed columns come out of a one-row
+    # ``inline`` so that a later filter on ``reason`` stays above it and
+    # reuses the split instead of Catalyst re-deriving it inside the filter.
     f = record_fields(F.col("value"), F.col("_fields"))
+    typed = F.struct(*[f[c].alias(c) for c in ("w1", "w2", "w3", "year", "occurrences", "reason")])
     parsed = raw.select("shard_id", "key", "value", split_fields(F.col("value")).alias("_fields")).select(
-        "shard_id", "key", "value",
-        f["w1"].alias("w1"), f["w2"].alias("w2"), f["w3"].alias("w3"),
-        f["year"].alias("year"), f["occurrences"].alias("occurrences"),
-        f["reason"].alias("reason"),
+        "shard_id", "key", "value", F.inline(F.array(typed))
     )
     if mode == "strict":
         check = F.when(

@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", partitions: int = 8, app: str = "nextword") -> SparkSession:
+def build_session(master: str = "local[*]", partitions: int = 8, app: str = "nextword",
+                  driver_memory: str = "8g") -> SparkSession:
     """A session with the settings every job in this library assumes.
 
     ANSI mode makes 64-bit overflow in sums fail the job instead of wrapping;
@@ -21,6 +22,7 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "nex
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

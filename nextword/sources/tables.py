@@ -13,9 +13,19 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def spread_narrow_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin spreads a scan that yields fewer tasks than the cluster has
+    cores (one small unsplittable file), so parsing runs on every core. A
+    large input already splits into many tasks and is left untouched."""
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_records(spark: SparkSession, path: str) -> DataFrame:
     """Raw yearly 3-gram records: key, value, shard_id."""
-    return read_table(spark, path, schemas.RAW)
+    return spread_narrow_scan(spark, read_table(spark, path, schemas.RAW))
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
