@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import approx, hygiene, profiles, scoring
+from ..operators import approx, hygiene, profiles, scoring, statistics
+from ..operators import counts as C
 from ..sources import tables
 from ..sources.documents import trigrams_from_text
-from ..operators import counts as C
-from ..operators import statistics
-from pyspark.sql import functions as F
 from . import inputs
 
 

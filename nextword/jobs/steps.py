@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .. import schemas
 from ..operators import ingest
 from ..plans import build, incremental, variants
 from ..session import new_work_folder

@@ -11,7 +11,10 @@ from nextword.operators import fitting
 
 
 def _loglik(p, lam):
-    return float(np.mean(np.log(p @ lam)))
+    m = p @ lam
+    if (m <= 0).any():
+        return -math.inf
+    return float(np.mean(np.log(m)))
 
 
 def test_weights_match_grid_maximum(spark):
