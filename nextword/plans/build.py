@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import counts as C
-from ..operators import ingest, scoring, statistics
+from ..operators import ingest, profiles, scoring, statistics
 from ..sources import folders, kb_text, stats_text, tables
 
 
@@ -85,9 +85,19 @@ def _read_stats(spark: SparkSession, attempt: str) -> DataFrame:
     return rows
 
 
+def publish_knowledge_base(stats: DataFrame, path: str, num_files: int | None = None, audit: bool = True) -> None:
+    """Scores ``stats`` and writes the knowledge base, after checking the laws
+    of the statistics: any violation raises and nothing is published."""
+    if audit:
+        profiles.assert_invariants(stats, scoring.score_trigrams(stats, keep=["n3"]))
+    kb_text.write_knowledge_base(scoring.score_trigrams(stats), path, num_files=num_files, fmt="parquet")
+
+
 def run_build(spark: SparkSession, input_path: str, output_root: str, stop_after: int | None = None,
-              strategy: str = "join", num_files: int | None = None) -> BuildLayout:
-    """Runs (or resumes) the build; ``stop_after`` 1 or 2 ends after that step."""
+              strategy: str = "join", num_files: int | None = None, audit: bool = True) -> BuildLayout:
+    """Runs (or resumes) the build; ``stop_after`` 1 or 2 ends after that step.
+    ``audit`` checks the statistics' laws before the knowledge base is
+    published."""
     lay = BuildLayout(output_root.rstrip("/"))
     s1 = folders.latest_complete(spark, lay.step1)
     s2 = folders.latest_complete(spark, lay.step2)
@@ -107,9 +117,9 @@ def run_build(spark: SparkSession, input_path: str, output_root: str, stop_after
         return lay
     if s3 is None:
         # Identical repeated statistics rows give one scored row.
-        kb = scoring.score_trigrams(_read_stats(spark, s2).dropDuplicates())
+        stats = _read_stats(spark, s2).dropDuplicates()
         s3 = folders.new_attempt(lay.step3)
-        kb_text.write_knowledge_base(kb, s3, num_files=num_files, fmt="parquet")
+        publish_knowledge_base(stats, s3, num_files=num_files, audit=audit)
     return lay
 
 

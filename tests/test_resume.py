@@ -68,3 +68,16 @@ def test_table_readers_take_declared_schema(spark, tmp_path):
     raw = _lines(spark, tmp_path, RAW)
     df = tables.read_raw_records(spark, raw)
     assert [f.name for f in df.schema.fields] == ["key", "value", "shard_id"]
+
+
+def test_publish_refuses_broken_statistics(spark, tmp_path):
+    import pytest
+
+    from nextword.operators.profiles import InvariantViolation
+
+    # Made-up statistics that break n3 <= c2.
+    bad = spark.createDataFrame([("a", "b", "c", 5, 5, 9, 27, 5, 5)],
+                                "w1 string, w2 string, w3 string, n1 long, n2 long, n3 long, c0 long, c1 long, c2 long")
+    with pytest.raises(InvariantViolation):
+        build.publish_knowledge_base(bad, str(tmp_path / "kb"))
+    assert not (tmp_path / "kb").exists()
