@@ -70,7 +70,7 @@ def ingest_records(spark: SparkSession, input_path: str, records_table: str) ->
 
 
 def read_valid_records(spark: SparkSession, attempt: str) -> DataFrame:
-    return spark.read.schema(schemas.RECORDS).parquet(f"{attempt}/status=valid")
+    return schemas.words_not_null(spark.read.schema(schemas.RECORDS).parquet(f"{attempt}/status=valid"))
 
 
 def read_quarantine(spark: SparkSession, attempt: str) -> DataFrame:

@@ -50,3 +50,15 @@ SUGGESTION_FEEDBACK = _struct(
 DOCUMENTS = _struct(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L))
 
 WORDS = ["w1", "w2", "w3"]
+
+
+def words_not_null(df):
+    """``df`` with w1, w2, w3 declared non-NULL (their values never are).
+
+    Files hand back every column as nullable; with the words known to be
+    present, Catalyst sees every use of a trigram total as the same plan and
+    reuses its shuffle.
+    """
+    from pyspark.sql import functions as F
+
+    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in WORDS else F.col(c) for c in df.columns])

@@ -84,6 +84,6 @@ def read_stats_text(spark: SparkSession, path: str, layout: str = "tsv") -> tupl
     lines with their text and the reason. Compressed files are read by their
     extension."""
     parsed = parse_stats_lines(spark.read.text(path), layout)
-    good = parsed.filter(F.col("error").isNull()).select(*WORDS, *COUNTS)
+    good = schemas.words_not_null(parsed.filter(F.col("error").isNull()).select(*WORDS, *COUNTS))
     bad = parsed.filter(F.col("error").isNotNull()).select("line", "error")
     return good, bad
