@@ -3,7 +3,7 @@ well the scores predict the words actually typed next."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import ranking
@@ -53,21 +53,22 @@ def hourly_hit_counts(hits: DataFrame) -> DataFrame:
 
 def feedback_acceptance_by_rank(feedback: DataFrame) -> DataFrame:
     """Per model release and accepted position (NULL: nothing accepted): rows
-    and their share of the release's rows."""
+    and their share of the release's rows. One aggregation; the share is a
+    window over the few aggregated rows of each release."""
     per_rank = feedback.groupBy("model_version", "chosen_rank").agg(F.count(F.lit(1)).alias("feedback"))
-    per_version = feedback.groupBy("model_version").agg(F.count(F.lit(1)).alias("total"))
-    return per_rank.join(per_version, "model_version").select(
-        "model_version", "chosen_rank", "feedback", (F.col("feedback") / F.col("total")).alias("share")
-    )
+    total = F.sum("feedback").over(Window.partitionBy("model_version"))
+    return per_rank.select("model_version", "chosen_rank", "feedback", (F.col("feedback") / total).alias("share"))
 
 
 def heldout_perplexity(kb: DataFrame, requests: DataFrame, feedback: DataFrame) -> DataFrame:
     """Events, events whose (context, next word) has a score, the mean
-    negative log score over those, and its exponential (perplexity)."""
+    negative log score over those, and its exponential (perplexity), in one
+    pass over the events."""
     events = typed_next_words(requests, feedback).select("w1", "w2", F.col("next_word").alias("w3"))
-    scored = events.join(kb.filter(F.col("prob").isNotNull()).select("w1", "w2", "w3", "prob"), ["w1", "w2", "w3"])
-    total = events.agg(F.count(F.lit(1))).scalar()
-    out = scored.agg(F.count(F.lit(1)).alias("scored"), F.avg(-F.log(F.col("prob"))).alias("mean_neg_log"))
-    return out.select(
-        total.alias("events"), "scored", "mean_neg_log", F.exp("mean_neg_log").alias("perplexity")
+    scores = kb.filter(F.col("prob").isNotNull()).select("w1", "w2", "w3", "prob")
+    out = events.join(scores, ["w1", "w2", "w3"], "left").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count("prob").alias("scored"),
+        F.avg(-F.log(F.col("prob"))).alias("mean_neg_log"),
     )
+    return out.select("events", "scored", "mean_neg_log", F.exp("mean_neg_log").alias("perplexity"))

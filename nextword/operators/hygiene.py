@@ -66,10 +66,12 @@ def token_hygiene_report(ngrams: DataFrame) -> DataFrame:
                               for i, c in enumerate(CATEGORIES)])
     record_row = record_masks.agg(*[F.coalesce(F.sum(F.when(has(i), F.col("records"))), zero).alias(c)
                                     for i, c in enumerate(CATEGORIES)])
-    spark = ngrams.sparkSession
-    rows = spark.createDataFrame([(c,) for c in CATEGORIES], "category string")
-    t_pick, r_pick = F.lit(None).cast("long"), F.lit(None).cast("long")
-    for c in CATEGORIES:
-        t_pick = F.when(F.col("category") == c, token_row.select(c).scalar()).otherwise(t_pick)
-        r_pick = F.when(F.col("category") == c, record_row.select(c).scalar()).otherwise(r_pick)
-    return rows.select("category", t_pick.alias("distinct_tokens"), r_pick.alias("records"))
+
+    def unpivot(row: DataFrame, name: str) -> DataFrame:
+        pairs = ", ".join(f"'{c}', {c}" for c in CATEGORIES)
+        return row.select(F.expr(f"stack({len(CATEGORIES)}, {pairs})").alias("category", name))
+
+    # Two nine-row tables joined on the category name.
+    return unpivot(token_row, "distinct_tokens").join(unpivot(record_row, "records"), "category").select(
+        "category", "distinct_tokens", "records"
+    )

@@ -46,7 +46,8 @@ def serve_prediction_requests(kb: DataFrame, requests: DataFrame) -> DataFrame:
     skewed join that adaptive execution splits.
     """
     reqs = request_contexts(requests).filter(F.col("w1").isNotNull())
-    largest = reqs.agg(F.max("k")).first()[0] or 0
+    # One number read from the k column alone (no de-duplication needed).
+    largest = requests.agg(F.max(F.coalesce(F.col("k"), F.lit(DEFAULT_K)))).first()[0] or 0
     if largest <= 0:
         top = ranking.top_k_next_words(kb.limit(0), 1)
     else:
