@@ -18,6 +18,15 @@ WS = r"[ \t\n\x0B\f\r]"
 INTEGER = r"^[+-]?[0-9]+\z"
 
 REASONS = ["null_value", "empty", "too_few_fields", "count_not_integer", "count_overflow", "negative_count"]
+# Extra reason of the strict word-count check.
+WRONG_ARITY = "wrong_word_count"
+
+
+def word_arity_ok(value: Column) -> Column:
+    """True when the text before the first tab is exactly three non-empty
+    words (no leading whitespace, no fourth word)."""
+    words = F.split(F.regexp_replace(F.get(F.split(value, "\t"), 0), WS + r"+\z", ""), WS + "+")
+    return (F.size(words) == 3) & (F.get(words, 0) != "") & F.forall(words, lambda w: w != "")
 
 
 def split_fields(value: Column) -> Column:

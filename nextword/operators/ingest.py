@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parsing import record_fields, split_fields
+from ..functions.parsing import WRONG_ARITY, record_fields, split_fields, word_arity_ok
 
 
-def parse_ngram_records(raw: DataFrame, mode: str = "permissive") -> DataFrame:
+def parse_ngram_records(raw: DataFrame, mode: str = "permissive", check_arity: bool = False) -> DataFrame:
     """Typed records with a ``reason`` column (NULL when usable).
 
     Keeps shard_id, key and value. ``mode="strict"`` makes the first malformed
     record fail the job, as the original pipeline did; ``"permissive"`` leaves
-    the decision to the caller through ``reason``.
+    the decision to the caller through ``reason``. Fields are read by
+    position, so two or four words or a leading space shift them;
+    ``check_arity=True`` instead marks such lines ``wrong_word_count``.
     """
     # The line is split once. The typed columns come out of a one-row
     # ``inline`` so that a later filter on ``reason`` stays above it and
@@ -23,6 +25,13 @@ def parse_ngram_records(raw: DataFrame, mode: str = "permissive") -> DataFrame:
     parsed = raw.select("shard_id", "key", "value", split_fields(F.col("value")).alias("_fields")).select(
         "shard_id", "key", "value", F.inline(F.array(typed))
     )
+    if check_arity:
+        parsed = parsed.withColumn(
+            "reason",
+            F.when(F.col("reason").isNull() & ~word_arity_ok(F.col("value")), F.lit(WRONG_ARITY)).otherwise(
+                F.col("reason")
+            ),
+        )
     if mode == "strict":
         check = F.when(
             F.col("reason").isNotNull(),

@@ -39,6 +39,15 @@ def test_reasons_and_positional_fields(spark):
             assert (row.w1, row.w2, row.w3, row.year, row.occurrences) == fields, value
 
 
+def test_arity_check(spark):
+    rows = [(0, "a b\t1990\t5\t4\t3"), (1, "a b c d\t1990\t5\t4\t3"), (2, " a b c\t1990\t5\t4\t3"),
+            (3, "a b c\t1990\t5"), (4, "a b c\t1990\t5.0"), (5, "a b c \t1990\t5")]
+    raw = spark.createDataFrame([(k, v, 1) for k, v in rows], "key long, value string, shard_id long")
+    got = {r.key: r.reason for r in ingest.parse_ngram_records(raw, check_arity=True).collect()}
+    assert got == {0: "wrong_word_count", 1: "wrong_word_count", 2: "wrong_word_count", 3: None,
+                   4: "count_not_integer", 5: None}
+
+
 def test_strict_mode_raises(spark):
     raw = spark.createDataFrame([(0, "a b c\t1990\t-5", 1)], "key long, value string, shard_id long")
     with pytest.raises(Exception):
