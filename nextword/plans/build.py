@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,15 +112,26 @@ def run_build(spark: SparkSession, input_path: str, output_root: str, stop_after
         return lay
     if s3 is None and s2 is None:
         s2 = folders.new_attempt(lay.step2)
-        stats = statistics.complete_statistics(_read_stats(spark, s1), strategy=strategy)
-        stats_text.write_stats_text(stats, s2, "tsv")
+        # Parsed once and kept on local disk while the three totals are
+        # derived from it; a lost block is re-read from the written table.
+        step_one = _read_stats(spark, s1).persist(StorageLevel.DISK_ONLY)
+        try:
+            stats = statistics.complete_statistics(step_one, strategy=strategy)
+            stats_text.write_stats_text(stats, s2, "tsv")
+        finally:
+            step_one.unpersist()
     if stop_after == 2:
         return lay
     if s3 is None:
         # Identical repeated statistics rows give one scored row.
         stats = _read_stats(spark, s2).dropDuplicates()
+        if audit:
+            stats = stats.persist(StorageLevel.DISK_ONLY)
         s3 = folders.new_attempt(lay.step3)
-        publish_knowledge_base(stats, s3, num_files=num_files, audit=audit)
+        try:
+            publish_knowledge_base(stats, s3, num_files=num_files, audit=audit)
+        finally:
+            stats.unpersist()
     return lay
 
 
