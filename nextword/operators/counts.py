@@ -51,21 +51,35 @@ def total_words(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.agg(total.alias("c0"))
 
 
+def _level(frame: DataFrame, level: int, total: str) -> DataFrame:
+    cols = [F.col(w) if w in frame.columns else F.lit(None).cast("string").alias(w) for w in ("w1", "w2", "w3")]
+    return frame.select(*cols, F.lit(level).cast("long").alias("level"), F.col(total).alias("total"))
+
+
 def context_rollup(ngrams: DataFrame) -> DataFrame:
     """Trigram, context and middle-word subtotals of the yearly records in one
-    table: grouping sets (w2, w1, w3), (w2, w1), (w2) at levels 0, 1, 3."""
+    table, tagged like grouping sets (w2, w1, w3), (w2, w1), (w2): levels 0,
+    1 and 3 (the grouping id), unused words NULL.
+
+    The coarser levels are summed from the trigram totals rather than by
+    expanding every raw record three times; the trigram shuffle is shared.
+    """
+    counts = trigram_counts(ngrams)
     return (
-        ngrams.groupingSets([["w2", "w1", "w3"], ["w2", "w1"], ["w2"]], "w2", "w1", "w3")
-        .agg(F.sum("occurrences").alias("total"), F.grouping_id("w2", "w1", "w3").alias("level"))
-        .select("w1", "w2", "w3", F.col("level").cast("long").alias("level"), "total")
+        _level(counts, 0, "n3")
+        .unionByName(_level(context_counts(counts), 1, "c2"))
+        .unionByName(_level(middle_word_counts(counts), 3, "c1"))
     )
 
 
 def suffix_rollup(counts: DataFrame) -> DataFrame:
-    """Trigram, suffix, last-word and grand totals of the trigram counts:
-    rollup (w3, w2, w1) at levels 0, 1, 3 and 7; level 7 holds c0 / 3."""
+    """Trigram, suffix, last-word and grand totals of the trigram counts,
+    tagged like rollup (w3, w2, w1): levels 0, 1, 3 and 7; level 7 holds the
+    grand total, c0 / 3."""
+    grand = counts.agg(F.sum("n3").alias("t"))
     return (
-        counts.rollup("w3", "w2", "w1")
-        .agg(F.sum("n3").alias("total"), F.grouping_id("w3", "w2", "w1").alias("level"))
-        .select("w1", "w2", "w3", F.col("level").cast("long").alias("level"), "total")
+        _level(counts, 0, "n3")
+        .unionByName(_level(suffix_counts(counts), 1, "n2"))
+        .unionByName(_level(last_word_counts(counts), 3, "n1"))
+        .unionByName(_level(grand, 7, "t"))
     )
