@@ -26,12 +26,11 @@ def knowledge_base_for_year_range(records: DataFrame, first: int = 1900, last: i
 def counted_once(records: DataFrame) -> DataFrame:
     """Records with re-delivered copies of a (shard_id, key) dropped.
 
-    Copies are identical in every column, so the words can join the
-    de-duplication key: one hash partitioning on the trigram serves both the
-    de-duplication and the trigram totals that follow, and the records are
-    shuffled once.
+    De-duplication is keyed on (shard_id, key) alone, which spreads evenly
+    however popular a trigram is (a trigram key could hold a third of all
+    records); copies inside one task are dropped before the shuffle.
     """
-    return records.repartition("w1", "w2", "w3").dropDuplicates(["w1", "w2", "w3", "shard_id", "key"])
+    return records.dropDuplicates(["shard_id", "key"])
 
 
 def deduplicated_knowledge_base(records: DataFrame) -> DataFrame:
