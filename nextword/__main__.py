@@ -25,7 +25,12 @@ def main(argv=None) -> None:
     b.add_argument("--strategy", choices=["join", "window"], default="join")
     b.add_argument("--files", type=int, default=None, help="number of knowledge-base files")
     args = p.parse_args(argv)
-    spark = SparkSession.builder.appName("nextword-build").getOrCreate()
+    spark = (
+        SparkSession.builder.appName("nextword-build")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
     lay = build.run_build(spark, args.input, args.output_root, stop_after=args.stop_after,
                           strategy=args.strategy, num_files=args.files)
     for name in ("records", "step1", "step2", "step3"):
