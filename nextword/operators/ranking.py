@@ -25,7 +25,7 @@ def prediction_order() -> list[Column]:
     return [F.col("w1").asc(), F.col("w2").asc(), *candidate_order()]
 
 
-def sort_predictions(kb: DataFrame, total_order: bool = True, by: Sequence[str] = ()) -> DataFrame:
+def sort_predictions(kb: DataFrame, total_order: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """The knowledge base ordered by w1, w2, prob descending (NULL last), w3.
 
     ``total_order=True`` is a global range-partitioned sort. ``False`` only

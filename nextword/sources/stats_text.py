@@ -79,11 +79,24 @@ def parse_stats_lines(lines: DataFrame, layout: str = "tsv") -> DataFrame:
     )
 
 
-def read_stats_text(spark: SparkSession, path: str, layout: str = "tsv") -> tuple[DataFrame, DataFrame]:
+def read_stats_text(spark: SparkSession, path: str, layout: str = "tsv",
+                    mode: str = "permissive") -> tuple[DataFrame, DataFrame]:
     """(rows, malformed): well-formed lines as ``STATS`` rows, and the other
     lines with their text and the reason. Compressed files are read by their
-    extension."""
+    extension. ``mode="strict"`` makes the first malformed line fail the job
+    that reads the rows."""
     parsed = parse_stats_lines(spark.read.text(path), layout)
+    if mode == "strict":
+        parsed = parsed.withColumn(
+            "error",
+            F.coalesce(
+                F.when(F.col("error").isNotNull(), F.raise_error(F.concat(F.lit("malformed line: "), F.col("line"))))
+                .cast("string"),
+                F.col("error"),
+            ),
+        )
+    elif mode != "permissive":
+        raise ValueError(f"unknown mode {mode!r}")
     good = schemas.words_not_null(parsed.filter(F.col("error").isNull()).select(*WORDS, *COUNTS))
     bad = parsed.filter(F.col("error").isNotNull()).select("line", "error")
     return good, bad

@@ -32,6 +32,9 @@ def test_odd_tokens_survive_tsv_and_break_compat(spark, tmp_path):
     kept = {(r.w1, r.w2, r.w3) for r in back.collect()}
     assert kept == {t for t in ODD if not any("," in w for w in t)}
     assert bad.count() == 5
+    strict, _ = stats_text.read_stats_text(spark, str(tmp_path / "compat"), "compat", mode="strict")
+    with pytest.raises(Exception):
+        strict.collect()
     # '~' is an ordinary token: counted once, never dropped.
     tilde = {(r.w1, r.w2, r.w3): r for r in stats.collect()}[("a", "b", "~")]
     assert tilde.n3 == 1 and tilde.c2 == 4
@@ -70,6 +73,7 @@ def test_zero_counts_score_null_and_sort_last(spark):
     assert probs["c"] is None and probs["s"] is not None
     mixed = _counts(spark, [("a", "b", "c", 0), ("a", "b", "d", 1)])
     kb = scoring.score_trigrams(statistics.trigram_statistics(mixed))
+    assert [r.w3 for r in ranking.sort_predictions(kb, total_order=True).collect()] == ["d", "c"]
     assert [r.w3 for r in ranking.sort_predictions(kb).collect()] == ["d", "c"]
 
 

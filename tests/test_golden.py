@@ -69,6 +69,15 @@ def test_text_layouts(spark, counts):
     assert stats_text.stats_lines(full, "compat").first()[0] == "a,b,c\t16,9,5,60,11,7"
 
 
+def test_compat_export_first_line(spark, counts, tmp_path):
+    from nextword.sources import kb_text
+
+    kb = scoring.score_trigrams(statistics.trigram_statistics(counts))
+    kb_text.write_knowledge_base(kb, str(tmp_path / "kb"), "compat", num_files=1)
+    part = next(p for p in (tmp_path / "kb").iterdir() if p.name.startswith("part-"))
+    assert part.read_text(encoding="utf-8").splitlines()[0] == "a,b,c\t0.7078807266604356"
+
+
 def test_lookup_and_concentration(spark, counts):
     kb = scoring.score_trigrams(statistics.trigram_statistics(counts))
     asked = spark.createDataFrame([("a", "b"), ("q", "q")], "w1 string, w2 string")
