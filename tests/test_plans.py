@@ -39,3 +39,22 @@ def test_top_k_uses_a_group_limit(spark, small):
 
     plan = _plan(ranking.top_k_next_words(inputs.knowledge_base(spark, small), 5))
     assert "WindowGroupLimit" in plan
+
+
+def test_statistics_reuse_one_trigram_shuffle(spark, small):
+    stats = inputs.stats(spark, small)
+    stats.collect()
+    final = stats._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in final
+    # Every derived total reads the shared trigram shuffle instead of
+    # scanning and parsing the raw lines again.
+    main = final.split("== Initial Plan ==")[0]
+    assert main.count("FileScan parquet") <= 1
+
+
+def test_document_statistics_reuse_one_trigram_shuffle(spark, small):
+    from nextword.jobs import reports
+
+    kb = reports.knowledge_base_from_documents(spark, small)
+    kb.collect()
+    assert "ReusedExchange" in kb._jdf.queryExecution().executedPlan().toString()
