@@ -5,49 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parsing import last_two_tokens
+from .. import schemas
 from ..operators import ranking
-from ..operators.requests import DEFAULT_K, request_contexts
+from ..operators.requests import request_contexts, serve_prediction_requests
+from ..plans import versions
+from ..sources import folders
 from . import tables
 
 RANKED = "w1 string, w2 string, w3 string, prob double, rank long"
 
 
-def write_ranked_knowledge_base(kb: DataFrame, path: str) -> None:
-    """Every candidate of every context with its rank, written once so each
-    micro-batch joins against a stored table instead of re-ranking."""
-    kb.withColumn("rank", ranking.rank_candidates(kb).cast("long")).write.parquet(path)
+ANSWERS = "request_id long, w1 string, w2 string, rank long, w3 string, prob double"
 
 
-def serve_request_stream(spark: SparkSession, requests: DataFrame, ranked_path: str, root: str,
+def serve_request_stream(spark: SparkSession, requests: DataFrame, kb_path: str, root: str,
                          dedup_delay: str = "48 hours") -> DataFrame:
-    """Answers each request of the stream once with up to its k best words.
+    """Answers each request of the stream once with up to its k best words,
+    against the knowledge base stored at ``kb_path``.
 
     Re-sent copies (same request_id and arrival time) are dropped across
-    batches by a watermarked de-duplication; answers go to a Parquet sink,
-    whose checkpointed commit log makes a restart answer nothing twice.
+    batches by a watermarked de-duplication. Each micro-batch is answered by
+    the batch serving operator: only the contexts the batch asks about are
+    ranked, with a group limit of the batch's largest k, so any k is answered
+    exactly and no context is ranked whole. Answers are written under a
+    version keyed by the batch id, so a replayed batch answers nothing twice.
     """
-    ranked = spark.read.schema(RANKED).parquet(ranked_path)
-    w1, w2 = last_two_tokens(F.col("typed"))
-    answers = (
-        requests.withWatermark("received_at", dedup_delay)
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .select("request_id", F.coalesce("k", F.lit(DEFAULT_K)).alias("k"), w1.alias("w1"), w2.alias("w2"))
-        .filter(F.col("w1").isNotNull())
-        .join(ranked, ["w1", "w2"])
-        .filter(F.col("rank") <= F.col("k"))
-        .select("request_id", "w1", "w2", "rank", "w3", "prob")
-    )
-    out = f"{root}/answers"
-    q = (
-        answers.writeStream.format("parquet")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .option("path", out)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.schema("request_id long, w1 string, w2 string, rank long, w3 string, prob double").parquet(out)
+    deduped = requests.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["request_id"])
+    answers = f"{root}/answers"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        def work(version: str) -> None:
+            kb = spark.read.schema(schemas.KB).parquet(kb_path)
+            serve_prediction_requests(kb, batch).write.parquet(f"{version}/rows")
+
+        tables._once(spark, answers, batch_id, work)
+
+    tables._run(deduped, f"{root}/checkpoint", handle)
+    parts = [f"{answers}/{n}/rows" for n in folders.list_children(spark, answers)
+             if folders.exists(spark, f"{answers}/{n}/{versions.MARKER}")]
+    if not parts:
+        return spark.createDataFrame([], ANSWERS)
+    return spark.read.schema(ANSWERS).parquet(*parts)
 
 
 def request_windows(spark: SparkSession, requests: DataFrame, root: str, width: str = "10 minutes",
