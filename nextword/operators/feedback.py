@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.time import utc_day, utc_hour_start
 from . import ranking
 from .requests import request_contexts
 
@@ -31,7 +32,7 @@ def suggestion_hit_rate(kb: DataFrame, requests: DataFrame, feedback: DataFrame)
     five, and their rates."""
     hits = score_hits(kb, typed_next_words(requests, feedback))
     return (
-        hits.groupBy(F.to_date("event_ts").alias("day"))
+        hits.groupBy(utc_day(F.col("event_ts")).alias("day"))
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count(F.when(F.col("rank") == 1, 1)).alias("hits_at_1"),
@@ -44,7 +45,7 @@ def suggestion_hit_rate(kb: DataFrame, requests: DataFrame, feedback: DataFrame)
 
 def hourly_hit_counts(hits: DataFrame) -> DataFrame:
     """Per UTC hour of the event: events, hits at 1 and at 5."""
-    return hits.groupBy(F.date_trunc("hour", "event_ts").alias("hour_start")).agg(
+    return hits.groupBy(utc_hour_start(F.col("event_ts")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("rank") == 1, 1)).alias("hits_at_1"),
         F.count(F.when(F.col("rank") <= 5, 1)).alias("hits_at_5"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions.time import utc_hour_start
 from ..operators import ranking
 from ..operators.requests import request_contexts, serve_prediction_requests
 from ..plans import versions
@@ -81,7 +82,7 @@ def hit_rate_stream(spark: SparkSession, feedback: DataFrame, requests: DataFram
         feedback.filter(F.col("next_word").isNotNull())
         .join(ctx, "request_id")
         .join(top, ["w1", "w2", "next_word"], "left")
-        .groupBy(F.date_trunc("hour", "event_ts").alias("hour_start"))
+        .groupBy(utc_hour_start(F.col("event_ts")).alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count(F.when(F.col("rank") == 1, 1)).alias("hits_at_1"),
