@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,12 @@ def utc_day(ts: Column) -> Column:
 def utc_hour_start(ts: Column) -> Column:
     """The start of the UTC hour holding a timestamp."""
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
+
+
+def utc_instant(text: str) -> Column:
+    """A literal timestamp read as UTC (``YYYY-MM-DD HH:MM:SS``), not in the
+    session time zone."""
+    moment = datetime.fromisoformat(text)
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=timezone.utc)
+    return F.lit(moment).cast("timestamp")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions.time import utc_instant
 from ..operators import counts as C
 from ..operators import scoring, statistics
 from . import versions
@@ -43,7 +44,7 @@ def refresh(spark: SparkSession, records: DataFrame, shards: DataFrame, root: st
     if last is not None:
         new = new.filter(F.col("landed_at") > F.lit(last))
     if until is not None:
-        new = new.filter(F.col("landed_at") < F.to_timestamp(F.lit(until)))
+        new = new.filter(F.col("landed_at") < utc_instant(until))
     else:
         # Shards without a manifest row: merged once, remembered by id.
         orphans = (

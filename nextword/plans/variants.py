@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.time import utc_instant
 from ..operators import counts as C
 from ..operators import ranking, scoring, statistics
 
@@ -51,7 +52,7 @@ def knowledge_base_by_corpus(records: DataFrame, shards: DataFrame) -> DataFrame
 
 def landed_before(records: DataFrame, shards: DataFrame, cutoff: str) -> DataFrame:
     """Records of shards that landed before ``cutoff`` (a UTC timestamp)."""
-    early = shards.filter(F.col("landed_at") < F.to_timestamp(F.lit(cutoff))).select("shard_id")
+    early = shards.filter(F.col("landed_at") < utc_instant(cutoff)).select("shard_id")
     return records.join(early, "shard_id", "left_semi")
 
 
