@@ -20,3 +20,28 @@ def test_scan_plain_and_compressed(spark, tmp_path):
     want = sorted([(1, k, v) for k, v in a] + [(1, 3, None)] + [(2, k, v) for k, v in b])
     assert got == want
     assert scan_sequencefile(spark, str(tmp_path / "s2" / "records")).count() == 2
+
+
+def test_hebrew_tokens_survive_every_layout(spark, tmp_path):
+    from nextword.operators import counts as C
+    from nextword.operators import ingest, scoring, statistics
+    from nextword.sources import kb_text, stats_text
+
+    sc = spark.sparkContext
+    # Made-up records of Hebrew letters with points, a right-to-left mark
+    # and a no-break space inside a token.
+    words = ["\u05d0", "\u05d1\u05b0\u05bc", "\u05d2\u200f", "\u05d3\u00a0\u05d4", "\u05d5"]
+    lines = [(0, f"{words[0]} {words[1]} {words[2]}\t1999\t3\t1\t1"),
+             (1, f"{words[3]} {words[1]} {words[4]}\t2000\t2\t1\t1")]
+    sc.parallelize(lines, 1).saveAsSequenceFile(str(tmp_path / "seq"), "org.apache.hadoop.io.compress.DefaultCodec")
+    raw = scan_sequencefile(spark, str(tmp_path / "seq")).selectExpr("key", "value", "1L AS shard_id")
+    stats = statistics.trigram_statistics(C.trigram_counts(ingest.ngrams(raw)))
+    stats_text.write_stats_text(stats, str(tmp_path / "stats"), "tsv")
+    back, bad = stats_text.read_stats_text(spark, str(tmp_path / "stats"), "tsv")
+    assert bad.count() == 0
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, stats.collect()))
+    kb = scoring.score_trigrams(back)
+    kb_text.write_knowledge_base(kb, str(tmp_path / "kb"), "tsv", num_files=2)
+    again = kb_text.read_knowledge_base_text(spark, str(tmp_path / "kb"), "tsv")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, kb.collect()))
+    assert {r.w1 for r in again.collect()} == {words[0], words[3]}
