@@ -12,7 +12,7 @@ def parse_ngram_records(raw: DataFrame, mode: str = "permissive", check_arity: b
     """Typed records with a ``reason`` column (NULL when usable).
 
     Keeps shard_id, key and value. ``mode="strict"`` makes the first malformed
-    record fail the job, as the original pipeline did; ``"permissive"`` leaves
+    record fail the job; ``"permissive"`` leaves
     the decision to the caller through ``reason``. Fields are read by
     position, so two or four words or a leading space shift them;
     ``check_arity=True`` instead marks such lines ``wrong_word_count``.

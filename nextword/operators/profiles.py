@@ -64,14 +64,20 @@ def yearly_volume_profile(ngrams: DataFrame) -> DataFrame:
 def trigram_year_span(ngrams: DataFrame) -> DataFrame:
     """Per trigram: first and last non-NULL year, number of distinct years, n3.
 
-    The year set per trigram is bounded by the calendar (a few hundred values),
-    so a collected set is a safe way to count distinct years in one shuffle.
+    Counted in two aggregation levels, (trigram, year) then trigram, so even a
+    trigram holding a large share of the records never gathers its years in
+    one task's memory.
     """
-    return ngrams.groupBy("w1", "w2", "w3").agg(
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
-        F.size(F.collect_set("year")).cast(LONG).alias("years"),
-        F.sum("occurrences").alias("n3"),
+    return (
+        ngrams.groupBy("w1", "w2", "w3", "year")
+        .agg(F.sum("occurrences").alias("n"))
+        .groupBy("w1", "w2", "w3")
+        .agg(
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            F.count("year").alias("years"),
+            F.sum("n").alias("n3"),
+        )
     )
 
 

@@ -2,7 +2,8 @@
 best candidate first.
 
 Layouts: ``tsv`` writes ``w1 w2 w3 prob`` separated by tabs and is lossless;
-``compat`` writes ``w1,w2,w3<TAB>prob`` as the original pipeline did. Scores
+``compat`` writes ``w1,w2,w3<TAB>prob`` for consumers of the comma-joined
+layout. Scores
 are written in Java's shortest round-tripping notation (for example
 ``1.2E-4``) and an unscored row writes an empty score.
 """

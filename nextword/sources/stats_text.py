@@ -4,8 +4,8 @@ Two layouts:
 
 * ``tsv``: ``w1 w2 w3 n1 n2 n3 c0 c1 c2`` separated by tabs. Tokens never hold
   ASCII whitespace, so this is lossless for every token.
-* ``compat``: ``w1,w2,w3<TAB>n1,n2,n3,c0,c1,c2``, the comma-joined layout of
-  the original pipeline. A token holding a comma cannot survive it; such lines
+* ``compat``: ``w1,w2,w3<TAB>n1,n2,n3,c0,c1,c2``, the comma-joined layout
+  some consumers expect. A token holding a comma cannot survive it; such lines
   read back as malformed.
 
 Counts not yet computed are written as 0.
