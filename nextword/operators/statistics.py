@@ -12,6 +12,10 @@ Two plans compute the same table:
 * ``strategy="window"`` sums over windows partitioned by w2 and by w3. It
   needs fewer exchanges, but a window cannot be split, so one frequent middle
   word lands in a single task. Use it only when no word dominates.
+* ``strategy="pairs"`` joins the per-word totals (the skew-prone keys) and
+  sums the pair totals over windows on (w2, w3) and (w1, w2). It saves the
+  pair aggregates and their joins, and is safe as long as no single word pair
+  holds a large share of the trigrams.
 
 The corpus total c0 is a scalar subquery, computed once and shipped to every
 task as a constant: no cross join and no single-partition window.
@@ -67,6 +71,13 @@ def trigram_statistics(counts: DataFrame, by: Sequence[str] = (), strategy: str
     by = list(by)
     if strategy == "window":
         frame = attach_suffix_counts(attach_context_counts(counts, by, "window"), by, "window")
+    elif strategy == "pairs":
+        frame = (
+            counts.join(C.middle_word_counts(counts, by), by + ["w2"])
+            .join(C.last_word_counts(counts, by), by + ["w3"])
+            .withColumn("n2", F.sum("n3").over(Window.partitionBy(*by, "w2", "w3")))
+            .withColumn("c2", F.sum("n3").over(Window.partitionBy(*by, "w1", "w2")))
+        )
     elif strategy == "join":
         # Word-level totals first (broadcast when small), then the pair
         # totals, ending partitioned by context (w1, w2).

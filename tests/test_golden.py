@@ -41,7 +41,7 @@ def counts(raw):
     return C.trigram_counts(ingest.ngrams(raw))
 
 
-@pytest.mark.parametrize("strategy", ["join", "window"])
+@pytest.mark.parametrize("strategy", ["join", "window", "pairs"])
 def test_statistics_and_scores(counts, strategy):
     stats = statistics.trigram_statistics(counts, strategy=strategy)
     kb = scoring.score_trigrams(stats, keep=["n1", "n2", "n3", "c0", "c1", "c2"])

@@ -42,7 +42,8 @@ def test_laws_and_invariance(spark, rows, parts):
     # Same result whatever the partitioning or plan strategy.
     _, kb_parts = _kb(ngrams.repartition(parts))
     _, kb_window = _kb(ngrams, "window")
-    assert _rows(kb) == _rows(kb_parts) == _rows(kb_window)
+    _, kb_pairs = _kb(ngrams, "pairs")
+    assert _rows(kb) == _rows(kb_parts) == _rows(kb_window) == _rows(kb_pairs)
     # Splitting a record's count over two years changes nothing.
     split = []
     for w1, w2, w3, y, n in rows:
