@@ -22,7 +22,7 @@ def main(argv=None) -> None:
     b.add_argument("input", help="raw records (Parquet: key, value, shard_id)")
     b.add_argument("output_root", help="folder for the step tables and the knowledge base")
     b.add_argument("--stop-after", type=int, choices=[1, 2], default=None)
-    b.add_argument("--strategy", choices=["join", "window"], default="join")
+    b.add_argument("--strategy", choices=["join", "pairs", "window"], default="join")
     b.add_argument("--files", type=int, default=None, help="number of knowledge-base files")
     args = p.parse_args(argv)
     spark = (
