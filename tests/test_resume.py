@@ -81,3 +81,19 @@ def test_publish_refuses_broken_statistics(spark, tmp_path):
     with pytest.raises(InvariantViolation):
         build.publish_knowledge_base(bad, str(tmp_path / "kb"))
     assert not (tmp_path / "kb").exists()
+
+
+def test_models_per_corpus_are_independent(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    records = ingest.valid_records(spark.createDataFrame(RAW, "key long, value string, shard_id long"))
+    shards = spark.createDataFrame([(1, "heb-all"), (2, "heb-fiction")], "shard_id long, corpus string")
+    kb = variants.knowledge_base_by_corpus(records, shards)
+    path = str(tmp_path / "kb")
+    kb.write.partitionBy("corpus").parquet(path)
+    assert sorted(p.name for p in (tmp_path / "kb").iterdir() if p.is_dir()) == [
+        "corpus=heb-all", "corpus=heb-fiction"]
+    for corpus, shard in (("heb-all", 1), ("heb-fiction", 2)):
+        alone = variants.knowledge_base(records.filter(F.col("shard_id") == shard))
+        mine = kb.filter(F.col("corpus") == corpus).drop("corpus")
+        assert _rows(mine) == _rows(alone)
