@@ -44,19 +44,24 @@ def token_hygiene_report(ngrams: DataFrame) -> DataFrame:
     Checks run once per distinct token (the Unicode normalisation check is
     the only Python step); records are first collapsed to distinct trigrams
     with their record counts, then each trigram takes the union of its
-    tokens' categories as a bit mask.
+    words' category masks.
     """
     per_trigram = ngrams.groupBy("w1", "w2", "w3").agg(F.count(F.lit(1)).alias("records"))
     tokens = per_trigram.select(F.explode(F.array("w1", "w2", "w3")).alias("token")).distinct()
     checks = token_checks(F.col("token"))
     mask = sum((F.when(checks[c], 1 << i).otherwise(0) for i, c in enumerate(CATEGORIES)), F.lit(0))
     flagged = tokens.select("token", mask.alias("mask")).filter(F.col("mask") != 0)
-    record_masks = (
-        per_trigram.select("w1", "w2", "w3", "records", F.explode(F.array("w1", "w2", "w3")).alias("token"))
-        .join(flagged, "token")
-        .groupBy("w1", "w2", "w3", "records")
-        .agg(F.bit_or("mask").alias("mask"))
-    )
+    # Each trigram looks its three words up in the flagged tokens (usually a
+    # small table, broadcast at run time) and ORs their masks.
+    looked_up = per_trigram
+    for i, w in enumerate(("w1", "w2", "w3")):
+        side = flagged.select(F.col("token").alias(w), F.col("mask").alias(f"m{i}"))
+        looked_up = looked_up.join(side, w, "left")
+    record_masks = looked_up.select(
+        "records",
+        (F.coalesce("m0", F.lit(0)).bitwiseOR(F.coalesce("m1", F.lit(0))).bitwiseOR(F.coalesce("m2", F.lit(0))))
+        .alias("mask"),
+    ).filter(F.col("mask") != 0)
 
     def has(i):
         return (F.col("mask").bitwiseAND(F.lit(1 << i))) != 0
