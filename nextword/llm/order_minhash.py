@@ -9,10 +9,11 @@ threshold.
 
 Texts with the same words count as one text, so copies cost nothing. In each
 bucket of equal samples all documents are first compared with the smallest id.
-Only members that are still in another group than that document are then
-compared with the rest of the bucket; in large buckets, with those that share a
-second sample. That misses about one in a hundred thousand links at the
-threshold, and fewer above it.
+Members that are then still in different groups are compared with each other; in
+large buckets each with a few others, drawn anew in every bucket it is in. The
+samples miss about one in a hundred thousand links at the threshold. A large
+group comes out whole unless its texts are so unlike that hardly any two of
+them reach the threshold.
 
 Documents without words (null and empty texts among them) resemble nothing.
 Those of fewer than five words are one run. Rows without an id are kept apart.
@@ -39,8 +40,10 @@ from nextword.llm.tables import stored
 WORDS = re.compile(r"\w+")
 RUN = 5
 SAMPLES, SAMPLED = 16, 3
-# Up to this size, all members of a bucket that may lack links are compared with each other.
+# Up to this size, all members of a bucket that may lack links are compared with each other; beyond it,
+# each with so many of them.
 SMALL_BUCKET = 32
+LEADERS = 2
 
 MIXERS = np.random.default_rng(11).integers(1, 2**63, (SAMPLES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 WORD_HASHES = Memo(lambda word: xxhash.xxh3_64_intdigest(word))
@@ -144,28 +147,30 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
         runs = Memo(word_runs, size=64)
         return pd.Series([alike(runs[a], runs[b], threshold) for a, b in zip(one, other, strict=True)], dtype=bool)
 
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
+    ids = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
     compared = stored(texts.join(ids, "id", "left_semi"), "compared-texts")
     both = pairs.join(compared.toDF("a", "text_a"), "a").join(compared.toDF("b", "text_b"), "b")
     return stored(both.filter(are_alike("text_a", "text_b")).select("a", "b"), "links")
 
 
 def pairs_left(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs in the same bucket but in different groups, of which the first is not in the group of the
-    bucket's smallest id. ``members``: sample, key, id, size, leader, samples."""
-    grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
-    leaders = groups.select(F.col("id").alias("leader"), F.col("component_id").alias("leading"))
-    grouped = grouped.join(leaders, "leader", "left").withColumn("leading", F.coalesce("leading", "leader"))
-    open_buckets = grouped.filter("group != leading").select("sample", "key").distinct()
-    grouped = stored(grouped.join(open_buckets, ["sample", "key"], "left_semi"), "open-buckets")
-    second = F.when(F.col("size") <= SMALL_BUCKET, F.array(F.lit(0).cast("long"))).otherwise(
-        F.transform("samples", lambda key, n: F.when(n != F.col("sample"), F.xxhash64(key, n)))
-    )
-    keyed = grouped.withColumn("second", F.explode(second)).filter("second is not null")
-    one = keyed.filter("group != leading").select("sample", "key", "second", F.col("id").alias("x"), F.col("group").alias("group_x"))
-    other = keyed.select("sample", "key", "second", F.col("id").alias("y"), F.col("group").alias("group_y"))
-    found = one.join(other, ["sample", "key", "second"]).filter("group_x != group_y")
-    return found.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+    """Pairs in the same bucket but in different groups: all pairs of a small bucket; in a large one,
+    each member with ``LEADERS`` others drawn at random. ``members``: sample, key, id, size."""
+    grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id"))
+    bucket = ["sample", "key"]
+    open_buckets = grouped.groupBy(*bucket).agg(
+        F.min("group").alias("low"), F.max("group").alias("high"),
+        *[F.min_by(F.struct("id", "group"), F.xxhash64("id", "sample", F.lit(n))).alias(f"leader_{n}") for n in range(LEADERS)],
+    ).filter("low < high")
+    small = grouped.filter(F.col("size") <= SMALL_BUCKET).join(open_buckets.select(*bucket), bucket, "left_semi")
+    one = small.select(*bucket, F.col("id").alias("a"), F.col("group").alias("group_a"))
+    other = small.select(*bucket, F.col("id").alias("b"), F.col("group").alias("group_b"))
+    pairs = one.join(other, bucket).filter("a > b and group_a != group_b").select("a", "b")
+    large = grouped.filter(F.col("size") > SMALL_BUCKET).join(open_buckets, bucket)
+    for n in range(LEADERS):
+        led = large.filter(F.col("group") != F.col(f"leader_{n}.group"))
+        pairs = pairs.union(led.select(F.greatest("id", f"leader_{n}.id").alias("a"), F.least("id", f"leader_{n}.id").alias("b")))
+    return stored(pairs.distinct(), "pairs-left")
 
 
 def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
