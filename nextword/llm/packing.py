@@ -14,10 +14,11 @@ packed each on its own.
 
 from __future__ import annotations
 
+import json
 import zlib
 from array import array
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -27,26 +28,53 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from nextword.llm.memo import Memo
 from nextword.llm.tables import stored
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 GROUP_PIECES = 2048
+# Words are remembered per worker process; with this many the memory starts anew.
+REMEMBERED_WORDS = 1_500_000
+TEXTS_AT_ONCE = 256
 
 
 class WordIds:
     """Token ids of texts as little-endian 32-bit bytes.
 
     White space separates words before merges begin, so a text's ids are those
-    of its words in a row; each word is tokenised once.
+    of its words in a row, and each word is tokenised once. New words go
+    through the tokenizer together, kept apart by one of its special tokens.
     """
 
     def __init__(self, vocabulary: str):
-        encode = Tokenizer.from_str(vocabulary).encode
-        self.words = Memo(lambda word: array("I", encode(word, add_special_tokens=False).ids).tobytes())
-
-    def ids(self, text: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, text.split(" ")))
+        self.encode = Tokenizer.from_str(vocabulary).encode_batch_fast
+        special = json.loads(vocabulary)["added_tokens"][0]
+        self.mark, self.mark_id = special["content"], special["id"]
+        self.words: dict[str, bytes] = {}
+
+    def learn(self, words: Iterable[str]) -> None:
+        plain = []
+        for word in words:
+            if self.mark in word:
+                self.words[word] = array("I", self.encode([word], add_special_tokens=False)[0].ids).tobytes()
+            else:
+                plain.append(word)
+        ids = np.array(self.encode([self.mark.join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        ends = [*(4 * np.flatnonzero(ids == self.mark_id)).tolist(), 4 * len(ids)]
+        data, at = ids.tobytes(), 0
+        for word, end in zip(plain, ends, strict=True):
+            self.words[word] = data[at:end]
+            at = end + 4
+
+    def ids(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.clear()
+        new = set().union(*split).difference(self.words)
+        if new:
+            self.learn(new)
+        for words in split:
+            yield b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
@@ -63,11 +91,13 @@ def cut_pieces(documents: DataFrame, vocabulary_path: str, size: int, end_id: in
         ids_of = word_ids(vocabulary.value).ids
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = ids_of(text) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * size)):
-                    part = ids[at:at + 4 * size]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch[first:first + TEXTS_AT_ONCE]
+                for doc_id, ids in zip(some["doc_id"], ids_of(some["text"].tolist()), strict=True):
+                    ids += end
+                    for piece, at in enumerate(range(0, len(ids), 4 * size)):
+                        part = ids[at:at + 4 * size]
+                        rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     text = F.coalesce("text", F.lit("")).alias("text")
