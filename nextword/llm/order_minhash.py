@@ -46,7 +46,7 @@ SMALL_BUCKET = 32
 LEADERS = 2
 
 MIXERS = np.random.default_rng(11).integers(1, 2**63, (SAMPLES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-WORD_HASHES = Memo(lambda word: xxhash.xxh3_64_intdigest(word))
+WORD_HASHES = Memo(xxhash.xxh3_64_intdigest, size=300_000)
 
 
 def word_runs(text: str) -> np.ndarray:
@@ -141,15 +141,13 @@ def sample_documents(documents: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``(a, b)`` of document ids whose texts are alike."""
+    """The pairs ``(a, b)`` of ids in ``texts`` whose texts are alike."""
     @F.pandas_udf(BooleanType())
     def are_alike(one: pd.Series, other: pd.Series) -> pd.Series:
         runs = Memo(word_runs, size=64)
         return pd.Series([alike(runs[a], runs[b], threshold) for a, b in zip(one, other, strict=True)], dtype=bool)
 
-    ids = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
-    compared = stored(texts.join(ids, "id", "left_semi"), "compared-texts")
-    both = pairs.join(compared.toDF("a", "text_a"), "a").join(compared.toDF("b", "text_b"), "b")
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return stored(both.filter(are_alike("text_a", "text_b")).select("a", "b"), "links")
 
 
@@ -184,6 +182,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     buckets = spread.groupBy("sample", "key").agg(F.count("*").alias("size"), F.min("id").alias("leader")).filter("size > 1")
     members = stored(spread.join(buckets, ["sample", "key"]), "buckets")
     texts = documents.filter("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
+    # Only these texts can have a partner; all comparisons read them from here.
+    texts = stored(texts.join(members.select("id").distinct(), "id", "left_semi"), "compared-texts")
     first = members.filter("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
     links = verified(first, texts, threshold)
     groups = smallest_members(links)

@@ -33,7 +33,7 @@ from nextword.llm.tables import stored
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 GROUP_PIECES = 2048
 # Words are remembered per worker process; with this many the memory starts anew.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 600_000
 TEXTS_AT_ONCE = 256
 
 

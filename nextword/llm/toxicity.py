@@ -38,7 +38,7 @@ TOXIC = 0.7
 LEAST_DOCUMENTS = 3
 WINDOWS_AT_ONCE = 1024
 # Word features are remembered per worker process; with this many words the memory starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 
 def sequences(word: str) -> list[str]:
