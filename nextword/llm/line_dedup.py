@@ -145,13 +145,13 @@ def build_filters(counts: DataFrame) -> DataFrame:
 
 def ask_filters(keys: DataFrame, filters: DataFrame) -> DataFrame:
     """Adds ``maybe``: False where the index surely lacks the key."""
-    schema = keys.schema.add("maybe", "boolean")
-
     def ask(keys: pd.DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
         held = CuckooFilter.from_bytes(cells["cells"].iloc[0]) if len(cells) else None
         return keys.assign(maybe=held.contains(keys["key_a"].to_numpy()) if held else False)
 
-    return keys.groupBy("shard").cogroup(filters.groupBy("shard")).applyInPandas(ask, schema)
+    return keys.groupBy("shard").cogroup(filters.groupBy("shard")).applyInPandas(
+        ask, "shard int, key_a long, key_b long, documents long, owner long, maybe boolean"
+    )
 
 
 def update_filters(filters: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
