@@ -42,6 +42,11 @@ def ngrams_with_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.valid_records(raw(spark, data_dir))
 
 
+def yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly records as counts: enough for totals, which need no trigram totals first."""
+    return ngrams(spark, data_dir).withColumnRenamed("occurrences", "n3")
+
+
 def counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.trigram_counts(ngrams(spark, data_dir))
 

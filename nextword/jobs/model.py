@@ -17,27 +17,27 @@ def trigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted count of each leading word pair."""
-    return C.context_counts(inputs.counts(spark, data_dir))
+    return C.context_counts(inputs.yearly_counts(spark, data_dir))
 
 
 def middle_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted count of each word in the middle position."""
-    return C.middle_word_counts(inputs.counts(spark, data_dir))
+    return C.middle_word_counts(inputs.yearly_counts(spark, data_dir))
 
 
 def suffix_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted count of each trailing word pair."""
-    return C.suffix_counts(inputs.counts(spark, data_dir))
+    return C.suffix_counts(inputs.yearly_counts(spark, data_dir))
 
 
 def last_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted count of each word in the last position."""
-    return C.last_word_counts(inputs.counts(spark, data_dir))
+    return C.last_word_counts(inputs.yearly_counts(spark, data_dir))
 
 
 def total_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus size in words, three per trigram occurrence."""
-    return C.total_words(inputs.counts(spark, data_dir))
+    return C.total_words(inputs.yearly_counts(spark, data_dir))
 
 
 def context_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,10 +82,10 @@ def read_stats_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def export_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The knowledge base exported as text (tab layout, 8 files), read back."""
+def export_knowledge_base(spark: SparkSession, data_dir: str, num_files: int | None = None) -> DataFrame:
+    """The knowledge base exported as text (tab layout), read back; ``num_files`` sets the number of files."""
     path = new_work_folder(spark, "export") + "/kb"
-    kb_text.write_knowledge_base(inputs.knowledge_base(spark, data_dir), path, layout="tsv", num_files=8)
+    kb_text.write_knowledge_base(inputs.knowledge_base(spark, data_dir), path, layout="tsv", num_files=num_files)
     return kb_text.read_knowledge_base_text(spark, path, "tsv")
 
 
@@ -93,11 +93,11 @@ def incremental_knowledge_base_refresh(spark: SparkSession, data_dir: str) -> Da
     """Shards landed before May 2026 merged first, the rest second, then a
     refresh with nothing new; the final knowledge base."""
     root = new_work_folder(spark, "refresh")
-    records = inputs.ngrams_with_origin(spark, data_dir)
+    raw = inputs.raw(spark, data_dir)
     shards = inputs.shards(spark, data_dir)
-    incremental.refresh(spark, records, shards, root, until="2026-05-01 00:00:00")
-    incremental.refresh(spark, records, shards, root)
-    version = incremental.refresh(spark, records, shards, root)
+    incremental.refresh(spark, raw, shards, root, until="2026-05-01 00:00:00")
+    incremental.refresh(spark, raw, shards, root)
+    version = incremental.refresh(spark, raw, shards, root)
     return incremental.knowledge_base(spark, version)
 
 

@@ -76,7 +76,7 @@ def suffix_rollup(counts: DataFrame) -> DataFrame:
     """Trigram, suffix, last-word and grand totals of the trigram counts,
     tagged like rollup (w3, w2, w1): levels 0, 1, 3 and 7; level 7 holds the
     grand total, c0 / 3."""
-    grand = counts.agg(F.sum("n3").alias("t"))
+    grand = counts.agg(F.coalesce(F.sum("n3"), F.lit(0).cast("long")).alias("t"))
     return (
         _level(counts, 0, "n3")
         .unionByName(_level(suffix_counts(counts), 1, "n2"))

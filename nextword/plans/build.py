@@ -71,7 +71,10 @@ def ingest_records(spark: SparkSession, input_path: str, records_table: str) ->
 
 
 def read_valid_records(spark: SparkSession, attempt: str) -> DataFrame:
-    return schemas.words_not_null(spark.read.schema(schemas.RECORDS).parquet(f"{attempt}/status=valid"))
+    path = f"{attempt}/status=valid"
+    if not folders.exists(spark, path):
+        return schemas.words_not_null(spark.createDataFrame([], schemas.RECORDS))
+    return schemas.words_not_null(spark.read.schema(schemas.RECORDS).parquet(path))
 
 
 def read_quarantine(spark: SparkSession, attempt: str) -> DataFrame:
@@ -82,7 +85,8 @@ def read_quarantine(spark: SparkSession, attempt: str) -> DataFrame:
 
 
 def _read_stats(spark: SparkSession, attempt: str) -> DataFrame:
-    rows, _ = stats_text.read_stats_text(spark, attempt, "tsv")
+    """A damaged line fails the step: leaving it out would change every score."""
+    rows, _ = stats_text.read_stats_text(spark, attempt, "tsv", mode="strict")
     return rows
 
 

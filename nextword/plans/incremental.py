@@ -3,9 +3,10 @@ and rescore, without recounting shards merged before.
 
 Each refresh writes one committed version holding the cumulative counts, the
 list of merged shards (with their landing time) and the rescored knowledge
-base. A shard is new when it landed after the last landing time merged (and,
-with ``until``, before it); records whose shard has no manifest row are
-merged by the first refresh without ``until`` and remembered by shard id.
+base. A shard is new while its records are there but its id is not among the
+merged ones, whenever it landed or was listed; only the raw records of new
+shards are parsed. With ``until``, shards listed as landed before it are
+merged, and those without a manifest row wait for a refresh without it.
 A refresh with nothing new writes nothing. Every score is rewritten because
 c0, c1 and n1 move with any new data.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.time import utc_instant
 from ..operators import counts as C
-from ..operators import scoring, statistics
+from ..operators import ingest, scoring, statistics
 from . import versions
 
 MERGED = "shard_id long, landed_at timestamp"
@@ -28,35 +29,23 @@ def _read(spark: SparkSession, version: str, name: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{version}/{name}")
 
 
-def refresh(spark: SparkSession, records: DataFrame, shards: DataFrame, root: str,
+def refresh(spark: SparkSession, raw: DataFrame, shards: DataFrame, root: str,
             until: str | None = None) -> str:
     """Merges what is new and returns the newest committed version folder."""
     current = versions.latest(spark, root)
     if current:
         merged = _read(spark, current, "merged_shards", MERGED)
-        last = merged.agg(F.max("landed_at")).first()[0]
         counts = _read(spark, current, "counts", schemas.COUNTS)
     else:
-        merged = spark.createDataFrame([], MERGED)
-        last, counts = None, None
-    listed = shards.select("shard_id", "landed_at")
-    new = listed
-    if last is not None:
-        new = new.filter(F.col("landed_at") > F.lit(last))
+        merged, counts = spark.createDataFrame([], MERGED), None
+    arrived = raw.select("shard_id").distinct().join(merged, "shard_id", "left_anti")
+    new = arrived.join(shards.select("shard_id", "landed_at"), "shard_id", "left")
     if until is not None:
         new = new.filter(F.col("landed_at") < utc_instant(until))
-    else:
-        # Shards without a manifest row: merged once, remembered by id.
-        orphans = (
-            records.select("shard_id").distinct()
-            .join(listed, "shard_id", "left_anti")
-            .select("shard_id", F.lit(None).cast("timestamp").alias("landed_at"))
-        )
-        new = new.unionByName(orphans)
-    new = new.join(merged, "shard_id", "left_anti")
     if new.isEmpty():
         return current
-    delta = C.trigram_counts(records.join(new.select("shard_id"), "shard_id", "left_semi"))
+    unread = raw.join(new.select("shard_id"), "shard_id", "left_semi")
+    delta = C.trigram_counts(ingest.valid_records(unread))
     total = delta if counts is None else counts.unionByName(delta.select(counts.columns))
     total = total.groupBy("w1", "w2", "w3").agg(F.sum("n3").alias("n3"))
     version = versions.begin(spark, root)

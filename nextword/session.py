@@ -9,6 +9,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Keeps streaming state on disk instead of the heap.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[*]", partitions: int = 8, app: str = "nextword",
                   driver_memory: str = "8g") -> SparkSession:
     """A session with the settings every job in this library assumes.
@@ -28,6 +32,7 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "nex
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
         .getOrCreate()
     )
 

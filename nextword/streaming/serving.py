@@ -19,19 +19,20 @@ RANKED = "w1 string, w2 string, w3 string, prob double, rank long"
 ANSWERS = "request_id long, w1 string, w2 string, rank long, w3 string, prob double"
 
 
-def serve_request_stream(spark: SparkSession, requests: DataFrame, kb_path: str, root: str,
-                         dedup_delay: str = "48 hours") -> DataFrame:
+def serve_request_stream(spark: SparkSession, requests: DataFrame, kb_path: str, root: str) -> DataFrame:
     """Answers each request of the stream once with up to its k best words,
     against the knowledge base stored at ``kb_path``.
 
-    Re-sent copies (same request_id and arrival time) are dropped across
-    batches by a watermarked de-duplication. Each micro-batch is answered by
+    Re-sent copies (same request_id) are dropped across batches however late
+    they come, and requests are answered in whatever order their files arrive.
+    The ids seen so far are streaming state, which ``build_session`` keeps on
+    disk. Each micro-batch is answered by
     the batch serving operator: only the contexts the batch asks about are
     ranked, with a group limit of the batch's largest k, so any k is answered
     exactly and no context is ranked whole. Answers are written under a
     version keyed by the batch id, so a replayed batch answers nothing twice.
     """
-    deduped = requests.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["request_id"])
+    deduped = requests.dropDuplicates(["request_id"])
     answers = f"{root}/answers"
 
     def handle(batch: DataFrame, batch_id: int) -> None:

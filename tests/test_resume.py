@@ -50,20 +50,43 @@ def test_half_written_step_is_redone(spark, tmp_path):
 
 def test_incremental_refresh_equals_full_build(spark, tmp_path):
     raw_rows = RAW + [(0, "q r s\t2000\t7", 3)]
-    records = ingest.valid_records(spark.createDataFrame(raw_rows, "key long, value string, shard_id long"))
+    raw = spark.createDataFrame(raw_rows, "key long, value string, shard_id long")
+    records = ingest.valid_records(raw)
     shards = spark.createDataFrame(
         [(1, "2026-04-01 00:00:00"), (2, "2026-06-01 00:00:00")], "shard_id long, landed_at string"
     ).selectExpr("shard_id", "to_timestamp(landed_at) AS landed_at")
     root = str(tmp_path / "refresh")
-    first = incremental.refresh(spark, records, shards, root, until="2026-05-01 00:00:00")
+    first = incremental.refresh(spark, raw, shards, root, until="2026-05-01 00:00:00")
     only_first = variants.knowledge_base(records.filter("shard_id = 1"))
     assert _rows(incremental.knowledge_base(spark, first)) == _rows(only_first)
-    second = incremental.refresh(spark, records, shards, root)
-    third = incremental.refresh(spark, records, shards, root)
+    second = incremental.refresh(spark, raw, shards, root)
+    third = incremental.refresh(spark, raw, shards, root)
     assert third == second
     assert _rows(incremental.knowledge_base(spark, third)) == _rows(variants.knowledge_base(records))
 
 
+def test_refresh_merges_shards_that_arrive_or_are_listed_late(spark, tmp_path):
+    raw = spark.createDataFrame([*RAW, (0, "q r s\t2000\t7", 3), (0, "q r t\t2000\t2", 4)],
+                                "key long, value string, shard_id long")
+
+    def listed(*ids):
+        days = {1: "2026-04-01", 2: "2026-04-02", 3: "2026-06-01", 4: "2026-03-01"}
+        return spark.createDataFrame([(i, days[i]) for i in ids], "shard_id long, day string").selectExpr(
+            "shard_id", "to_timestamp(day) AS landed_at")
+
+    root, cutoff = str(tmp_path / "refresh"), "2026-07-01 00:00:00"
+    # Shard 3 is listed before its records arrive; shard 4 is listed last though it landed first.
+    incremental.refresh(spark, raw.filter("shard_id < 3"), listed(1, 2, 3), root, until=cutoff)
+    incremental.refresh(spark, raw, listed(1, 2, 3), root, until=cutoff)
+    last = incremental.refresh(spark, raw, listed(1, 2, 3, 4), root, until=cutoff)
+    assert _rows(incremental.knowledge_base(spark, last)) == _rows(variants.knowledge_base(ingest.valid_records(raw)))
+
+
+def test_build_without_valid_records_is_empty(spark, tmp_path):
+    raw = _lines(spark, tmp_path, [(0, "no count", 1), (1, None, 1)])
+    assert build.build_knowledge_base(spark, raw, str(tmp_path / "out")).count() == 0
+
+
 def test_table_readers_take_declared_schema(spark, tmp_path):
     raw = _lines(spark, tmp_path, RAW)
     df = tables.read_raw_records(spark, raw)
