@@ -32,8 +32,8 @@ from nextword.llm.tables import stored
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 GROUP_PIECES = 2048
-# Words are remembered per worker process; with this many the memory starts anew.
-REMEMBERED_WORDS = 600_000
+# Words are remembered per worker process; after this many, those not used again are forgotten.
+REMEMBERED_WORDS = 400_000
 TEXTS_AT_ONCE = 256
 
 
@@ -50,6 +50,7 @@ class WordIds:
         special = json.loads(vocabulary)["added_tokens"][0]
         self.mark, self.mark_id = special["content"], special["id"]
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def learn(self, words: Iterable[str]) -> None:
         plain = []
@@ -69,8 +70,11 @@ class WordIds:
         """The ids of each text."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
+            self.older, self.words = self.words, {}
         new = set().union(*split).difference(self.words)
+        again = new & self.older.keys()
+        self.words.update(zip(again, map(self.older.__getitem__, again)))
+        new -= again
         if new:
             self.learn(new)
         for words in split:
