@@ -10,10 +10,10 @@ threshold.
 Texts with the same words count as one text, so copies cost nothing. In each
 bucket of equal samples all documents are first compared with the smallest id.
 Members that are then still in different groups are compared with each other; in
-large buckets each with a few others, drawn anew in every bucket it is in. The
-samples miss about one in a hundred thousand links at the threshold. A large
-group comes out whole unless its texts are so unlike that hardly any two of
-them reach the threshold.
+large buckets each with a few central texts, which most of the others resemble.
+The samples miss about one in a hundred thousand links at the threshold. Of a
+group of more than 32 different texts, one that resembles none of the central
+texts, only some at the edge of the group, can stay apart.
 
 Documents without words (null and empty texts among them) resemble nothing.
 Those of fewer than five words are one run. Rows without an id are kept apart.
@@ -29,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -41,9 +41,9 @@ WORDS = re.compile(r"\w+")
 RUN = 5
 SAMPLES, SAMPLED = 16, 3
 # Up to this size, all members of a bucket that may lack links are compared with each other; beyond it,
-# each with so many of them.
+# each with so many central ones.
 SMALL_BUCKET = 32
-LEADERS = 2
+LEADERS = 4
 
 MIXERS = np.random.default_rng(11).integers(1, 2**63, (SAMPLES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 WORD_HASHES = Memo(xxhash.xxh3_64_intdigest, size=300_000)
@@ -153,22 +153,28 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
 
 def pairs_left(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs in the same bucket but in different groups: all pairs of a small bucket; in a large one,
-    each member with ``LEADERS`` others drawn at random. ``members``: sample, key, id, size."""
+    each member with ``LEADERS`` central ones. ``members``: sample, key, id, size.
+
+    A text is central if its buckets are large. Edited copies of one text resemble that text more
+    than each other, and it shares most samples with them, so it leads their buckets.
+    """
     grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id"))
     bucket = ["sample", "key"]
-    open_buckets = grouped.groupBy(*bucket).agg(
-        F.min("group").alias("low"), F.max("group").alias("high"),
-        *[F.min_by(F.struct("id", "group"), F.xxhash64("id", "sample", F.lit(n))).alias(f"leader_{n}") for n in range(LEADERS)],
-    ).filter("low < high")
-    small = grouped.filter(F.col("size") <= SMALL_BUCKET).join(open_buckets.select(*bucket), bucket, "left_semi")
+    small, large = grouped.filter(F.col("size") <= SMALL_BUCKET), grouped.filter(F.col("size") > SMALL_BUCKET)
+    open_buckets = small.groupBy(*bucket).agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    small = small.join(open_buckets, bucket, "left_semi")
     one = small.select(*bucket, F.col("id").alias("a"), F.col("group").alias("group_a"))
     other = small.select(*bucket, F.col("id").alias("b"), F.col("group").alias("group_b"))
     pairs = one.join(other, bucket).filter("a > b and group_a != group_b").select("a", "b")
-    large = grouped.filter(F.col("size") > SMALL_BUCKET).join(open_buckets, bucket)
-    for n in range(LEADERS):
-        led = large.filter(F.col("group") != F.col(f"leader_{n}.group"))
-        pairs = pairs.union(led.select(F.greatest("id", f"leader_{n}.id").alias("a"), F.least("id", f"leader_{n}.id").alias("b")))
-    return stored(pairs.distinct(), "pairs-left")
+    large = large.withColumn("central", F.sum("size").over(Window.partitionBy("id")))
+    share = F.pmod(F.xxhash64("id", "sample"), F.lit(LEADERS))
+    leaders = large.groupBy(*bucket).agg(
+        F.min("group").alias("low"), F.max("group").alias("high"),
+        *[F.max(F.when(share == n, F.struct("central", "id", "group"))).alias(f"leader_{n}") for n in range(LEADERS)],
+    ).filter("low < high")
+    led = large.join(leaders, bucket).select("id", "group", F.explode(F.array(*[f"leader_{n}" for n in range(LEADERS)])).alias("leader"))
+    led = led.filter("group != leader.group").select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b"))
+    return stored(pairs.union(led).distinct(), "pairs-left")
 
 
 def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
