@@ -51,9 +51,10 @@ def counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.trigram_counts(ngrams(spark, data_dir))
 
 
-def stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statistics.trigram_statistics(counts(spark, data_dir))
+def stats(spark: SparkSession, data_dir: str, contexts: DataFrame | None = None) -> DataFrame:
+    return statistics.trigram_statistics(counts(spark, data_dir), contexts=contexts)
 
 
-def knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.score_trigrams(stats(spark, data_dir))
+def knowledge_base(spark: SparkSession, data_dir: str, contexts: DataFrame | None = None) -> DataFrame:
+    """The scored trigrams, of ``contexts`` alone if given."""
+    return scoring.score_trigrams(stats(spark, data_dir, contexts))

@@ -11,25 +11,29 @@ from ..operators import requests as RQ
 from . import inputs
 
 
+def asked_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The knowledge base of the contexts that users asked about."""
+    return inputs.knowledge_base(spark, data_dir, RQ.asked_contexts(inputs.requests(spark, data_dir)))
+
+
 def predict_next_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best next words of each distinct context users asked about."""
-    kb = inputs.knowledge_base(spark, data_dir)
-    return ranking.predict_next_words(kb, RQ.asked_contexts(inputs.requests(spark, data_dir)), 5)
+    return ranking.top_k_next_words(asked_knowledge_base(spark, data_dir), 5)
 
 
 def serve_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged request answered with up to its k best next words."""
-    return RQ.serve_prediction_requests(inputs.knowledge_base(spark, data_dir), inputs.requests(spark, data_dir))
+    return RQ.serve_prediction_requests(asked_knowledge_base(spark, data_dir), inputs.requests(spark, data_dir))
 
 
 def unseen_context_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requests the knowledge base cannot answer."""
-    return RQ.unseen_context_rate(inputs.knowledge_base(spark, data_dir), inputs.requests(spark, data_dir))
+    return RQ.unseen_context_rate(inputs.ngrams(spark, data_dir), inputs.requests(spark, data_dir))
 
 
 def frequent_request_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most requested contexts and whether the model knows them."""
-    return RQ.frequent_request_contexts(inputs.knowledge_base(spark, data_dir), inputs.requests(spark, data_dir))
+    return RQ.frequent_request_contexts(inputs.ngrams(spark, data_dir), inputs.requests(spark, data_dir))
 
 
 def typing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +54,7 @@ def request_volume_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggestion_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily share of typed next words ranked first or in the top five."""
     return FB.suggestion_hit_rate(
-        inputs.knowledge_base(spark, data_dir), inputs.requests(spark, data_dir), inputs.feedback(spark, data_dir)
+        asked_knowledge_base(spark, data_dir), inputs.requests(spark, data_dir), inputs.feedback(spark, data_dir)
     )
 
 
@@ -62,7 +66,7 @@ def feedback_acceptance_by_rank(spark: SparkSession, data_dir: str) -> DataFrame
 def heldout_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of the model's scores on the words users typed next."""
     return FB.heldout_perplexity(
-        inputs.knowledge_base(spark, data_dir), inputs.requests(spark, data_dir), inputs.feedback(spark, data_dir)
+        asked_knowledge_base(spark, data_dir), inputs.requests(spark, data_dir), inputs.feedback(spark, data_dir)
     )
 
 

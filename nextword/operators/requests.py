@@ -34,6 +34,7 @@ def asked_contexts(requests: DataFrame) -> DataFrame:
 
 
 def known_contexts(kb: DataFrame) -> DataFrame:
+    """Contexts of a knowledge base, or of the trigram records it is built from, which has the same."""
     return kb.select("w1", "w2").distinct()
 
 

@@ -66,9 +66,21 @@ def attach_total_words(frame: DataFrame, counts: DataFrame | None = None, by: Se
     return _c0(frame if counts is None else counts, frame, list(by))
 
 
-def trigram_statistics(counts: DataFrame, by: Sequence[str] = (), strategy: str = "join") -> DataFrame:
-    """Every distinct trigram with n1, n2, n3, c0, c1, c2."""
+def trigram_statistics(
+    counts: DataFrame, by: Sequence[str] = (), strategy: str = "join", contexts: DataFrame | None = None
+) -> DataFrame:
+    """Every distinct trigram with n1, n2, n3, c0, c1, c2.
+
+    With ``contexts``, a table of (w1, w2), only their trigrams are returned.
+    The totals still come from all counts, but the ``join`` plan attaches them
+    to the wanted trigrams alone.
+    """
     by = list(by)
+    wanted = counts
+    if contexts is not None:
+        if strategy != "join":
+            raise ValueError("contexts need the join strategy: windows sum over all trigrams")
+        wanted = counts.join(contexts.select("w1", "w2").distinct(), ["w1", "w2"], "left_semi")
     if strategy == "window":
         frame = attach_suffix_counts(attach_context_counts(counts, by, "window"), by, "window")
     elif strategy == "pairs":
@@ -82,7 +94,7 @@ def trigram_statistics(counts: DataFrame, by: Sequence[str] = (), strategy: str
         # Word-level totals first (broadcast when small), then the pair
         # totals, ending partitioned by context (w1, w2).
         frame = (
-            counts.join(C.middle_word_counts(counts, by), by + ["w2"])
+            wanted.join(C.middle_word_counts(counts, by), by + ["w2"])
             .join(C.last_word_counts(counts, by), by + ["w3"])
             .join(C.suffix_counts(counts, by), by + ["w2", "w3"])
             .join(C.context_counts(counts, by), by + ["w1", "w2"])

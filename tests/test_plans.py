@@ -52,6 +52,23 @@ def test_statistics_reuse_one_trigram_shuffle(spark, small):
     assert main.count("FileScan parquet") <= 1
 
 
+def test_coverage_needs_no_statistics(spark, small):
+    from nextword.jobs import service
+
+    # One join, of the requests with the known contexts.
+    plan = _plan(service.unseen_context_rate(spark, small)).split("== Initial Plan ==")[0]
+    assert sum("Join" in line for line in plan.splitlines()) == 1
+
+
+def test_asked_contexts_are_picked_before_totals_are_attached(spark, small):
+    from nextword.jobs import service
+
+    lines = service.predict_next_words(spark, small)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = {kind: [len(line) - len(line.lstrip(" :+-")) for line in lines if f"Join {kind}" in line] for kind in ("Inner", "LeftSemi")}
+    assert len(depth["Inner"]) == 4
+    assert min(depth["LeftSemi"]) > max(depth["Inner"])
+
+
 def test_document_statistics_reuse_one_trigram_shuffle(spark, small):
     from nextword.jobs import reports
 
