@@ -9,11 +9,10 @@ threshold.
 
 Texts with the same words count as one text, so copies cost nothing. In each
 bucket of equal samples all documents are first compared with the smallest id.
-Members that are then still in different groups are compared with each other; in
-large buckets each with a few central texts, which most of the others resemble.
-The samples miss about one in a hundred thousand links at the threshold. Of a
-group of more than 32 different texts, one that resembles none of the central
-texts, only some at the edge of the group, can stay apart.
+Members that are then still in different groups are compared with each other:
+a bucket's texts meet in blocks of bounded size, which report only the links
+that join groups. The samples miss about one in a hundred thousand links at the
+threshold; nothing else is left out.
 
 Documents without words (null and empty texts among them) resemble nothing.
 Those of fewer than five words are one run. Rows without an id are kept apart.
@@ -29,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -40,10 +39,8 @@ from nextword.llm.tables import stored
 WORDS = re.compile(r"\w+")
 RUN = 5
 SAMPLES, SAMPLED = 16, 3
-# Up to this size, all members of a bucket that may lack links are compared with each other; beyond it,
-# each with so many central ones.
-SMALL_BUCKET = 32
-LEADERS = 4
+# Characters of text in a block; a task compares two blocks at a time.
+BLOCK = 8_000_000
 
 MIXERS = np.random.default_rng(11).integers(1, 2**63, (SAMPLES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 WORD_HASHES = Memo(xxhash.xxh3_64_intdigest, size=300_000)
@@ -151,30 +148,80 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return stored(both.filter(are_alike("text_a", "text_b")).select("a", "b"), "links")
 
 
-def pairs_left(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs in the same bucket but in different groups: all pairs of a small bucket; in a large one,
-    each member with ``LEADERS`` central ones. ``members``: sample, key, id, size.
+def links_between(one: pd.DataFrame, other: pd.DataFrame | None, sample: int, threshold: float) -> list[tuple[int, int]]:
+    """Links that join the groups of two blocks of one bucket, or of one block if ``other`` is None.
 
-    A text is central if its buckets are large. Edited copies of one text resemble that text more
-    than each other, and it shares most samples with them, so it leads their buckets.
+    A pair that also shares an earlier sample is left to that bucket. Of the
+    rest, pairs in different groups that have enough runs in common are aligned.
+    """
+    rows = one if other is None else pd.concat([one, other])
+    ids, groups = rows["id"].to_numpy(), rows["group"].to_numpy().copy()
+    runs = [word_runs(text) for text in rows["text"]]
+    samples = np.array([ordered_samples(r) for r in runs])
+    sizes = np.array([len(r) for r in runs])
+    numbers = np.unique(np.concatenate([label_repeats(r) for r in runs]), return_inverse=True)[1]
+    numbered = np.split(numbers, np.cumsum(sizes)[:-1])
+    present = np.zeros(len(numbers), bool)
+    links = []
+    for i in range(len(one)):
+        start = i + 1 if other is None else len(one)
+        least = np.maximum(1, np.ceil(threshold / (1 + threshold) * (sizes[start:] + sizes[i]) - 1e-9))
+        near = (groups[start:] != groups[i]) & (np.minimum(sizes[start:], sizes[i]) >= least)
+        near &= samples[start:, sample] == samples[i, sample]
+        near &= ~(samples[start:, :sample] == samples[i, :sample]).any(axis=1)
+        places = np.flatnonzero(near)
+        if not len(places):
+            continue
+        present[numbered[i]] = True
+        shared = present[np.concatenate([numbered[start + j] for j in places])]
+        common = np.add.reduceat(shared, np.r_[0, np.cumsum(sizes[start + places])[:-1]], dtype=np.int64)
+        present[numbered[i]] = False
+        for j in start + places[common >= least[places]]:
+            if groups[j] != groups[i] and alike(runs[i], runs[j], threshold):
+                links.append((max(ids[i], ids[j]), min(ids[i], ids[j])))
+                groups[groups == groups[j]] = groups[i]
+    return links
+
+
+def links_left(members: DataFrame, groups: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links between members of one bucket that are in different groups. ``members``: sample, key, id, leader.
+
+    A bucket of more than one block keeps the group of its leader in blocks of
+    its own, which are compared only with the blocks of all other members.
     """
-    grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id"))
     bucket = ["sample", "key"]
-    small, large = grouped.filter(F.col("size") <= SMALL_BUCKET), grouped.filter(F.col("size") > SMALL_BUCKET)
-    open_buckets = small.groupBy(*bucket).agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    small = small.join(open_buckets, bucket, "left_semi")
-    one = small.select(*bucket, F.col("id").alias("a"), F.col("group").alias("group_a"))
-    other = small.select(*bucket, F.col("id").alias("b"), F.col("group").alias("group_b"))
-    pairs = one.join(other, bucket).filter("a > b and group_a != group_b").select("a", "b")
-    large = large.withColumn("central", F.sum("size").over(Window.partitionBy("id")))
-    share = F.pmod(F.xxhash64("id", "sample"), F.lit(LEADERS))
-    leaders = large.groupBy(*bucket).agg(
-        F.min("group").alias("low"), F.max("group").alias("high"),
-        *[F.max(F.when(share == n, F.struct("central", "id", "group"))).alias(f"leader_{n}") for n in range(LEADERS)],
-    ).filter("low < high")
-    led = large.join(leaders, bucket).select("id", "group", F.explode(F.array(*[f"leader_{n}" for n in range(LEADERS)])).alias("leader"))
-    led = led.filter("group != leader.group").select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b"))
-    return stored(pairs.union(led).distinct(), "pairs-left")
+    sized = texts.groupBy("id").agg(F.sum(F.length("text")).alias("length"))
+    grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")).join(sized, "id")
+    led = members.filter("id = leader").select(*bucket, "id").join(groups, "id", "left")
+    led = led.select(*bucket, F.coalesce("component_id", "id").alias("home"))
+    inside = F.col("group") == F.col("home")
+    grouped = grouped.join(led, bucket)
+    blocks = grouped.groupBy(*bucket).agg(
+        F.ceil(F.sum("length") / BLOCK).alias("blocks"),
+        F.ceil(F.sum(F.when(inside, F.col("length"))) / BLOCK).alias("home_blocks"),
+        F.ceil(F.sum(F.when(~inside, F.col("length"))) / BLOCK).alias("other_blocks"),
+    ).filter("other_blocks > 0")
+    split = F.col("blocks") > 1
+    first_other = F.when(split, F.col("home_blocks")).otherwise(0)
+    others = F.when(split, F.col("other_blocks")).otherwise(1)
+    at_home = split & inside
+    placed = grouped.join(blocks, bucket).select(
+        *bucket, "id", "group", at_home.alias("at_home"), first_other.alias("first"), (first_other + others - 1).alias("last"),
+        F.when(at_home, F.pmod(F.xxhash64("id"), "home_blocks"))
+        .otherwise(first_other + F.pmod(F.xxhash64("id"), others)).alias("block"),
+    )
+    met = F.explode(F.sequence(F.when(F.col("at_home"), F.col("first")).otherwise(0), "last"))
+    placed = placed.withColumn("met", met).select(
+        *bucket, "id", "group", "block", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high")
+    )
+
+    def compare(place: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        sample, _, low, high = place
+        one, other = rows[rows["block"] == low], rows[rows["block"] == high] if low != high else None
+        found = links_between(one, other, sample, threshold) if len(one) and (other is None or len(other)) else []
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return stored(placed.join(texts, "id").groupBy(*bucket, "low", "high").applyInPandas(compare, "a long, b long"), "links-left")
 
 
 def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -185,7 +232,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
         sampled.groupBy("content").agg(F.min("doc_id").alias("id"), F.first("samples").alias("samples")), "distinct-texts"
     )
     spread = texts_once.select("id", "samples", F.posexplode("samples").alias("sample", "key"))
-    buckets = spread.groupBy("sample", "key").agg(F.count("*").alias("size"), F.min("id").alias("leader")).filter("size > 1")
+    buckets = spread.groupBy("sample", "key").agg(F.count("*").alias("size"), F.min("id").alias("leader")).filter("size > 1").drop("size")
     members = stored(spread.join(buckets, ["sample", "key"]), "buckets")
     texts = documents.filter("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
     # Only these texts can have a partner; all comparisons read them from here.
@@ -193,7 +240,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     first = members.filter("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
     links = verified(first, texts, threshold)
     groups = smallest_members(links)
-    links = links.union(verified(pairs_left(members, groups), texts, threshold))
+    links = links.union(links_left(members, groups, texts, threshold))
     groups = smallest_members(links)
     found = (
         sampled.select("doc_id", "content").distinct().join(texts_once.select("content", "id"), "content")
