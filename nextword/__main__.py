@@ -1,7 +1,8 @@
 """Command line: ``python -m nextword build INPUT OUTPUT_ROOT``.
 
 Runs (or resumes) the three-step knowledge-base build over raw record files
-(Parquet with key, value, shard_id) and prints where each table was written.
+(Parquet with key, value, shard_id, or SequenceFiles) and prints where each
+table was written.
 Use ``spark-submit`` with ``-m``-style packaging on a cluster; the session
 takes its settings (including ``spark.checkpoint.dir``) from the submitter.
 """
@@ -19,7 +20,9 @@ def main(argv=None) -> None:
     p = argparse.ArgumentParser(prog="nextword")
     sub = p.add_subparsers(dest="command", required=True)
     b = sub.add_parser("build", help="build or resume a knowledge base")
-    b.add_argument("input", help="raw records (Parquet: key, value, shard_id)")
+    b.add_argument("input", help="raw records")
+    b.add_argument("--source", choices=["parquet", "sequencefile"], default="parquet", help="format of the input")
+    b.add_argument("--text", choices=["compat", "tsv"], default=None, help="also write the knowledge base as text")
     b.add_argument("output_root", help="folder for the step tables and the knowledge base")
     b.add_argument("--stop-after", type=int, choices=[1, 2], default=None)
     b.add_argument("--strategy", choices=["join", "pairs", "window"], default="join")
@@ -32,7 +35,9 @@ def main(argv=None) -> None:
         .getOrCreate()
     )
     lay = build.run_build(spark, args.input, args.output_root, stop_after=args.stop_after,
-                          strategy=args.strategy, num_files=args.files)
+                          strategy=args.strategy, num_files=args.files, source=args.source)
+    if args.text and args.stop_after is None:
+        print(f"text: {build.export_text(spark, lay, args.text, args.files)}")
     for name in ("records", "step1", "step2", "step3"):
         print(f"{name}: {getattr(lay, name)}")
 

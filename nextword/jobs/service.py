@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import feedback as FB
-from ..operators import fitting, ranking
+from ..operators import completion, fitting, ranking
 from ..operators import requests as RQ
+from ..session import new_work_folder
 from . import inputs
 
 
@@ -26,6 +27,20 @@ def serve_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return RQ.serve_prediction_requests(asked_knowledge_base(spark, data_dir), inputs.requests(spark, data_dir))
 
 
+def complete_typed_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every typed text continued by up to five words."""
+    # Written once: every further word looks up the same table.
+    path = new_work_folder(spark, "best-next-words") + "/best"
+    best = ranking.top_k_next_words(inputs.knowledge_base(spark, data_dir), 1).drop("rank")
+    best.write.parquet(path)
+    return completion.complete_typed_text(spark.read.schema(best.schema).parquet(path), inputs.requests(spark, data_dir))
+
+
+def answer_unseen_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next words from the last word alone, for requests whose context is unknown."""
+    return completion.answer_unseen_contexts(inputs.counts(spark, data_dir), inputs.requests(spark, data_dir))
+
+
 def unseen_context_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requests the knowledge base cannot answer."""
     return RQ.unseen_context_rate(inputs.ngrams(spark, data_dir), inputs.requests(spark, data_dir))

@@ -7,6 +7,8 @@ Layout under ``output_root``::
     step1_counts/attempt=...    n3, c1, c2 per trigram (text, tsv layout)
     step2_statistics/attempt=.. all six counts per trigram (text, tsv layout)
     step3_knowledge_base/attempt=..  scores, each context in one file, best first
+    knowledge_base_text/attempt=..   the same as text lines, if asked for
+    malformed_lines/attempt=...      lines of an adopted step folder that could not be read
 
 Every table is written to a fresh attempt folder and counts as done only once
 Spark's committer has left ``_SUCCESS`` in it. A rerun with the same root
@@ -27,6 +29,7 @@ from .. import schemas
 from ..operators import counts as C
 from ..operators import ingest, profiles, scoring, statistics
 from ..sources import folders, kb_text, stats_text, tables
+from ..sources.sequencefile import scan_sequencefile
 
 
 @dataclass(frozen=True)
@@ -49,15 +52,32 @@ class BuildLayout:
     def step3(self) -> str:
         return f"{self.root}/step3_knowledge_base"
 
+    @property
+    def text(self) -> str:
+        return f"{self.root}/knowledge_base_text"
+
+    @property
+    def malformed(self) -> str:
+        return f"{self.root}/malformed_lines"
+
+
+def read_input(spark: SparkSession, input_path: str, source: str) -> DataFrame:
+    """Raw records of Parquet files, or of a folder of SequenceFiles, which name no shard."""
+    if source == "parquet":
+        return tables.read_raw_records(spark, input_path)
+    if source == "sequencefile":
+        return scan_sequencefile(spark, input_path).withColumn("shard_id", F.lit(None).cast("long"))
+    raise ValueError(f"unknown source {source!r}")
+
 
-def ingest_records(spark: SparkSession, input_path: str, records_table: str) -> str:
+def ingest_records(spark: SparkSession, input_path: str, records_table: str, source: str = "parquet") -> str:
     """Parses raw records once and writes typed rows and the quarantine in one
     pass, as the two partitions ``status=valid`` and ``status=quarantine`` of
     one Parquet table. Returns the finished attempt folder."""
     done = folders.latest_complete(spark, records_table)
     if done:
         return done
-    parsed = ingest.parse_ngram_records(tables.read_raw_records(spark, input_path))
+    parsed = ingest.parse_ngram_records(read_input(spark, input_path, source))
     out = parsed.select(
         "shard_id", "key",
         *[F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in ("w1", "w2", "w3", "year", "occurrences")],
@@ -99,8 +119,10 @@ def publish_knowledge_base(stats: DataFrame, path: str, num_files: int | None =
 
 
 def run_build(spark: SparkSession, input_path: str, output_root: str, stop_after: int | None = None,
-              strategy: str = "join", num_files: int | None = None, audit: bool = True) -> BuildLayout:
+              strategy: str = "join", num_files: int | None = None, audit: bool = True,
+              source: str = "parquet") -> BuildLayout:
     """Runs (or resumes) the build; ``stop_after`` 1 or 2 ends after that step.
+    ``source`` is the input's format, ``parquet`` or ``sequencefile``.
     ``audit`` checks the statistics' laws before the knowledge base is
     published."""
     lay = BuildLayout(output_root.rstrip("/"))
@@ -108,7 +130,7 @@ def run_build(spark: SparkSession, input_path: str, output_root: str, stop_after
     s2 = folders.latest_complete(spark, lay.step2)
     s3 = folders.latest_complete(spark, lay.step3)
     if s3 is None and s2 is None and s1 is None:
-        records = ingest_records(spark, input_path, lay.records)
+        records = ingest_records(spark, input_path, lay.records, source)
         counts = C.trigram_counts(read_valid_records(spark, records))
         s1 = folders.new_attempt(lay.step1)
         stats_text.write_stats_text(statistics.count_step_table(counts, strategy=strategy), s1, "tsv")
@@ -139,6 +161,27 @@ def run_build(spark: SparkSession, input_path: str, output_root: str, stop_after
     return lay
 
 
+def adopt_step_text(spark: SparkSession, folder: str, output_root: str, step: int) -> None:
+    """Takes a comma-joined statistics folder, written elsewhere, as the finished step 1 or 2 of the
+    build in ``output_root``, which ``run_build`` then resumes.
+
+    Malformed lines are kept aside with their text. Totals that include their
+    trigrams stay as they are, so resume with ``audit=False`` after step 2.
+    """
+    lay = BuildLayout(output_root.rstrip("/"))
+    rows, malformed = stats_text.read_stats_text(spark, folder, "compat")
+    malformed.write.parquet(folders.new_attempt(lay.malformed))
+    stats_text.write_stats_text(rows, folders.new_attempt({1: lay.step1, 2: lay.step2}[step]), "tsv")
+
+
+def export_text(spark: SparkSession, lay: BuildLayout, layout: str = "compat", num_files: int | None = None) -> str:
+    """The finished knowledge base as text lines (``w1,w2,w3<TAB>prob`` in the ``compat`` layout);
+    returns their folder."""
+    path = folders.new_attempt(lay.text)
+    kb_text.write_knowledge_base(knowledge_base(spark, lay), path, layout=layout, num_files=num_files)
+    return path
+
+
 def step_table(spark: SparkSession, table: str) -> DataFrame:
     """The newest finished step-one or step-two table, read back."""
     return _read_stats(spark, folders.latest_complete(spark, table))

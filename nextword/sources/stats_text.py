@@ -85,7 +85,7 @@ def read_stats_text(spark: SparkSession, path: str, layout: str = "tsv",
     lines with their text and the reason. Compressed files are read by their
     extension. ``mode="strict"`` makes the first malformed line fail the job
     that reads the rows."""
-    parsed = parse_stats_lines(spark.read.text(path), layout)
+    parsed = parse_stats_lines(spark.read.text(path, lineSep="\n"), layout)
     if mode == "strict":
         parsed = parsed.withColumn(
             "error",

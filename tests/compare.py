@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["ngram_lines", "corpus_shards", "prediction_requests", "suggestion_feedback", "documents"]
@@ -26,6 +27,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, list | np.ndarray):
+        return tuple(v)
     if hasattr(v, "item"):
         try:
             return _norm(v.item())
@@ -33,8 +36,6 @@ def _norm(v):
             pass
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "tolist"):
-        return tuple(v.tolist())
     return v
 
 

@@ -45,3 +45,43 @@ def test_hebrew_tokens_survive_every_layout(spark, tmp_path):
     again = kb_text.read_knowledge_base_text(spark, str(tmp_path / "kb"), "tsv")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, kb.collect()))
     assert {r.w1 for r in again.collect()} == {words[0], words[3]}
+
+
+def test_build_from_sequencefiles_to_text(spark, tmp_path):
+    """Plain and compressed files build what the same records build as Parquet; the text is in the comma-joined layout."""
+    from nextword.plans import build
+    from nextword.sources import kb_text
+
+    # Made-up records, one of them malformed.
+    lines = [(n, f"a{n % 3} b{n % 2} c{n}\t1999\t{n}\t1\t1") for n in range(12)] + [(12, "short")]
+    sc = spark.sparkContext
+    sc.parallelize(lines[:6], 1).saveAsSequenceFile(str(tmp_path / "plain"))
+    sc.parallelize(lines[6:], 1).saveAsSequenceFile(str(tmp_path / "packed"), "org.apache.hadoop.io.compress.DefaultCodec")
+    spark.createDataFrame([(*line, 1) for line in lines], "key long, value string, shard_id long").write.parquet(str(tmp_path / "rows"))
+    layout = build.run_build(spark, str(tmp_path / "p*" / "part-*"), str(tmp_path / "one"), source="sequencefile")
+    found = sorted(map(tuple, build.knowledge_base(spark, layout).collect()))
+    assert found == sorted(map(tuple, build.build_knowledge_base(spark, str(tmp_path / "rows"), str(tmp_path / "two")).collect()))
+    text = build.export_text(spark, layout)
+    assert sorted(map(tuple, kb_text.read_knowledge_base_text(spark, text, "compat").collect())) == found
+
+
+def test_build_resumes_from_adopted_step_folders(spark, tmp_path):
+    """The totals of step one stay as stored; the others come from the lines that can be read."""
+    from nextword.plans import build
+
+    # Made-up statistics; the second line has a word with a comma.
+    (tmp_path / "first").mkdir()
+    (tmp_path / "first" / "part-0").write_text("a,b,c\t0,0,4,0,9,9\na,b,1,000\t0,0,5,0,9,9\n~,x,c\t0,0,2,0,2,2\n")
+    build.adopt_step_text(spark, str(tmp_path / "first"), str(tmp_path / "one"), step=1)
+    layout = build.run_build(spark, "", str(tmp_path / "one"))
+    stats = sorted(map(tuple, build.step_table(spark, layout.step2).collect()))
+    assert stats == [("a", "b", "c", 6, 4, 4, 18, 9, 9), ("~", "x", "c", 6, 2, 2, 18, 2, 2)]
+    assert [r.line for r in spark.read.parquet(layout.malformed).collect()] == ["a,b,1,000\t0,0,5,0,9,9"]
+    assert build.knowledge_base(spark, layout).count() == 2
+
+    (tmp_path / "second").mkdir()
+    (tmp_path / "second" / "part-0").write_text("a,b,c\t6,4,4,33,9,9\n")
+    build.adopt_step_text(spark, str(tmp_path / "second"), str(tmp_path / "two"), step=2)
+    layout = build.run_build(spark, "", str(tmp_path / "two"), audit=False)
+    assert build.step_table(spark, layout.step2).first().c0 == 33
+    assert build.knowledge_base(spark, layout).count() == 1
