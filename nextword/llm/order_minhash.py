@@ -184,12 +184,13 @@ def links_between(one: pd.DataFrame, other: pd.DataFrame | None, sample: int, th
 
 
 def links_left(members: DataFrame, groups: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Links between members of one bucket that are in different groups. ``members``: sample, key, id, leader.
+    """Links between members of one bucket that are in different groups. ``members``: sample, key, id, size, leader.
 
     A bucket of more than one block keeps the group of its leader in blocks of
     its own, which are compared only with the blocks of all other members.
     """
     bucket = ["sample", "key"]
+    members = members.filter("size > 2")  # both texts of a pair have been compared
     sized = texts.groupBy("id").agg(F.sum(F.length("text")).alias("length"))
     grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")).join(sized, "id")
     led = members.filter("id = leader").select(*bucket, "id").join(groups, "id", "left")
@@ -232,7 +233,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
         sampled.groupBy("content").agg(F.min("doc_id").alias("id"), F.first("samples").alias("samples")), "distinct-texts"
     )
     spread = texts_once.select("id", "samples", F.posexplode("samples").alias("sample", "key"))
-    buckets = spread.groupBy("sample", "key").agg(F.count("*").alias("size"), F.min("id").alias("leader")).filter("size > 1").drop("size")
+    buckets = spread.groupBy("sample", "key").agg(F.count("*").alias("size"), F.min("id").alias("leader")).filter("size > 1")
     members = stored(spread.join(buckets, ["sample", "key"]), "buckets")
     texts = documents.filter("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
     # Only these texts can have a partner; all comparisons read them from here.
