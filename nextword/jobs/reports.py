@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, hygiene, profiles, scoring, statistics
+from ..operators import approx, hygiene, ingest, profiles, scoring, spelling, statistics
 from ..operators import counts as C
+from ..session import new_work_folder
 from ..sources import tables
 from ..sources.documents import trigrams_from_text
 from . import inputs
@@ -68,6 +69,18 @@ def token_hygiene_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return hygiene.token_hygiene_report(inputs.ngrams(spark, data_dir))
 
 
+def merge_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trigram totals of the edition records with one spelling for each word; the replaced spellings
+    are kept in a table of their own."""
+    lines = spark.read.schema("line_id long, value string").parquet(inputs.path(data_dir, "edition_lines"))
+    raw = lines.select(F.col("line_id").alias("key"), "value", F.lit(None).cast("long").alias("shard_id"))
+    counts = C.trigram_counts(ingest.ngrams(raw))
+    path = new_work_folder(spark, "spellings") + "/replaced"
+    replaced = spelling.replaced_spellings(counts)
+    replaced.write.parquet(path)
+    return spelling.merge_spellings(counts, spark.read.schema(replaced.schema).parquet(path))
+
+
 def approx_distinct_trigrams_per_shard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct trigrams of each shard."""
     return approx.approx_distinct_trigrams_per_shard(inputs.ngrams_with_origin(spark, data_dir))
