@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, hygiene, ingest, profiles, scoring, spelling, statistics
+from ..operators import approx, hygiene, ingest, profiles, ranking, scoring, spelling, statistics
 from ..operators import counts as C
 from ..session import new_work_folder
 from ..sources import tables
@@ -103,7 +103,9 @@ def approx_top_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten random contexts with at least five candidates, with their top five."""
-    return approx.review_sample_contexts(inputs.knowledge_base(spark, data_dir))
+    drawn = approx.draw_contexts(inputs.counts(spark, data_dir))
+    top = ranking.top_k_next_words(inputs.knowledge_base(spark, data_dir, drawn), 5)
+    return top.select("w1", "w2", "rank", "w3", "prob")
 
 
 def trigrams_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import counts as C
-from . import profiles, ranking
+from . import profiles
 
 
 def approx_distinct_trigrams_per_shard(records: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -63,17 +63,13 @@ def approx_top_contexts(counts: DataFrame, top: int = 100) -> DataFrame:
     return C.context_counts(counts).orderBy(*order).limit(top).select("w1", "w2", F.col("c2").alias("est_c2"))
 
 
-def review_sample_contexts(kb: DataFrame, n: int = 10, seed: int = 7, k: int = 5,
-                           min_candidates: int = 5) -> DataFrame:
+def draw_contexts(counts: DataFrame, n: int = 10, seed: int = 7, min_candidates: int = 5) -> DataFrame:
     """``n`` contexts drawn uniformly without replacement among those with at
-    least ``min_candidates`` candidates, with their top ``k``.
+    least ``min_candidates`` candidates. ``counts``: one row per trigram.
 
     The draw orders contexts by a seeded hash, which is a random permutation
     that does not depend on how the data is partitioned, so a seed always
     draws the same contexts.
     """
-    eligible = kb.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_candidates)
-    drawn = eligible.orderBy(F.xxhash64("w1", "w2", F.lit(seed)), "w1", "w2").limit(n).select("w1", "w2")
-    # ``drawn`` has at most ``n`` rows: a broadcast with a proven size bound.
-    chosen = kb.join(F.broadcast(drawn), ["w1", "w2"], "left_semi")
-    return ranking.top_k_next_words(chosen, k).select("w1", "w2", "rank", "w3", "prob")
+    eligible = counts.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_candidates)
+    return eligible.orderBy(F.xxhash64("w1", "w2", F.lit(seed)), "w1", "w2").limit(n).select("w1", "w2")

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from nextword.jobs import inputs, reports
+from nextword.jobs import inputs, model, reports
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +50,10 @@ def test_review_sample_is_repeatable(spark, d):
     b = sorted(tuple(r) for r in reports.review_sample_contexts(spark, d).collect())
     assert a == b and len({(r[0], r[1]) for r in a}) == 10
     assert all(len([r for r in a if (r[0], r[1]) == c]) == 5 for c in {(r[0], r[1]) for r in a})
+
+
+def test_review_sample_shows_the_true_top_five(spark, d):
+    sample = {tuple(r) for r in reports.review_sample_contexts(spark, d).select("w1", "w2", "w3", "rank").collect()}
+    best = {tuple(r) for r in model.top_k_next_words(spark, d).select("w1", "w2", "w3", "rank").collect()}
+    drawn = {row[:2] for row in sample}
+    assert sample == {row for row in best if row[:2] in drawn}
