@@ -14,8 +14,8 @@ a bucket's texts meet in blocks of bounded size, which report only the links
 that join groups. The samples miss about one in a hundred thousand links at the
 threshold; nothing else is left out.
 
-Documents without words (null and empty texts among them) resemble nothing.
-Those of fewer than five words are one run. Rows without an id are kept apart.
+Texts without words, empty ones among them, resemble only their exact copies;
+null texts resemble nothing. Those of fewer than five words are one run. Rows without an id are kept apart.
 Repeated ids count as one document if their texts are equal, and link if not
 only where the texts are alike.
 """
@@ -122,15 +122,15 @@ def alike(one: np.ndarray, other: np.ndarray, threshold: float) -> bool:
 
 
 def sample_documents(documents: DataFrame) -> DataFrame:
-    """Per document with words: its id, a hash of its words and its ordered samples."""
+    """Per document: its id, a hash of its words and its ordered samples. Without words, the hash is that
+    of the text, and there are no samples."""
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 runs = word_runs(text)
-                if len(runs):
-                    digest = xxhash.xxh3_128_digest(runs.tobytes())
-                    rows.append((doc_id, digest, ordered_samples(runs)))
+                digest = xxhash.xxh3_128_digest(runs.tobytes() if len(runs) else text.encode())
+                rows.append((doc_id, digest, ordered_samples(runs) if len(runs) else []))
             yield pd.DataFrame(rows, columns=["doc_id", "content", "samples"])
 
     texts = documents.filter("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
