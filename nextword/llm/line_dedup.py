@@ -81,7 +81,7 @@ class LineIndex:
         """The index with further documents; ids that it has already are ignored."""
         came = text_lines(documents, self.shards).select("doc_id", *KEY).distinct()
         came = stored(came.join(self.holders.select("doc_id").distinct(), "doc_id", "left_anti"), "line-holders-new")
-        asked = ask_filters(count_holders(came), self.filters)
+        asked = stored(ask_filters(count_holders(came), self.filters), "line-keys-asked")
         known = asked.filter("maybe").join(self.counts.withColumnsRenamed({"documents": "had", "owner": "old"}), KEY, "left")
         changed = known.select(
             *KEY, (F.col("documents") + F.coalesce("had", F.lit(0))).alias("documents"), F.least("owner", "old").alias("owner")
@@ -180,8 +180,11 @@ def update_filters(filters: DataFrame, before: DataFrame, after: DataFrame) -> D
 
 
 def dedup_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` with each repeated line kept in one document only, by an index made for them."""
-    return LineIndex.of(documents).drop_repeated_lines(documents)
+    """``documents`` with each repeated line kept in one document only, by an index made of three quarters
+    of them, which the others then enter by way of its filters."""
+    later = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    index = LineIndex.of(documents.filter(~later)).insert(documents.filter(later))
+    return index.drop_repeated_lines(documents)
 
 
 def line_report(documents: DataFrame) -> DataFrame:
