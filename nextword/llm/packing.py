@@ -6,7 +6,8 @@ by several islands. An individual is a packing: a list of bins. Crossover puts
 well-filled bins of one parent whole into the other, drops the bins that now
 hold a document twice, and places the documents that this displaced where they
 fit best, longest first. Between epochs each island's best packing moves to
-the next island.
+the next island. At last the pieces of each group's least-filled sequences are
+packed once more, in groups of their own.
 
 Null and empty texts are packed as the end token alone. Repeated rows are
 packed each on its own.
@@ -32,6 +33,8 @@ from nextword.llm.tables import stored
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 GROUP_PIECES = 2048
+# Of each group, so many least-filled sequences are packed again, in groups that fill at least GROUP_SEQUENCES.
+LOOSE_SEQUENCES, GROUP_SEQUENCES = 2, 16
 # Words are remembered per worker process; after this many, those not used again are forgotten.
 REMEMBERED_WORDS = 400_000
 TEXTS_AT_ONCE = 256
@@ -177,12 +180,10 @@ def first_packings(lengths: list[int], size: int, people: int, random: np.random
     return packings
 
 
-def pack_pieces(
-    pieces: DataFrame, size: int, islands: int = 2, epochs: int = 2, people: int = 4, births: int = 12, seed: int = 3
+def pack_groups(
+    pieces: DataFrame, groups: int, size: int, islands: int, epochs: int, people: int, births: int, seed: int
 ) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``."""
-    pieces = stored(pieces, "pieces")
-    groups = max(1, pieces.count() // GROUP_PIECES)
+    """``pieces`` dealt to groups (``pack``), with the number of their sequence there (``elite``)."""
     place = F.xxhash64(F.lit(seed), "doc_id", "piece", "ids_crc32")
     dealt = pieces.withColumn("pack", F.pmod(place, F.lit(groups)))
     dealt = dealt.withColumn("island", F.explode(F.array(*map(F.lit, range(islands))))).withColumn("elite", F.lit(None).cast("int"))
@@ -210,8 +211,30 @@ def pack_pieces(
     packed = stored(dealt, "packings")
     bins = packed.groupBy("pack", "island").agg(F.max("elite").alias("bins"))
     best = bins.groupBy("pack").agg(F.min(F.struct("bins", "island")).alias("best")).select("pack", "best.island")
+    return packed.join(best, ["pack", "island"]).select(*pieces.columns, "pack", "elite")
+
+
+def pack_pieces(
+    pieces: DataFrame, size: int, islands: int = 2, epochs: int = 2, people: int = 4, births: int = 12, seed: int = 3
+) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset``."""
+    pieces = stored(pieces, "pieces")
+    groups = max(1, pieces.count() // GROUP_PIECES)
+    packed = pack_groups(pieces, groups, size, islands, epochs, people, births, seed)
+    if groups > 1:
+        packed = stored(packed, "packed-groups")
+        least_filled = Window.partitionBy("pack").orderBy("filled", "elite")
+        loose = (
+            packed.groupBy("pack", "elite").agg(F.sum("length").alias("filled"))
+            .withColumn("rank", F.row_number().over(least_filled)).filter(F.col("rank") <= LOOSE_SEQUENCES).select("pack", "elite")
+        )
+        again = stored(packed.join(loose, ["pack", "elite"], "left_semi").select(pieces.columns), "loose-pieces")
+        count, length = again.agg(F.count("*"), F.sum("length")).first()
+        fewer = max(1, min(count // GROUP_PIECES, length // (GROUP_SEQUENCES * size)))
+        again = pack_groups(again, fewer, size, islands, epochs, people, births, seed + 1)
+        packed = packed.join(loose, ["pack", "elite"], "left_anti").unionByName(again.withColumn("pack", F.col("pack") + groups))
     in_bin = Window.partitionBy("pack", "elite").orderBy("doc_id", "piece", "ids_crc32")
-    return packed.join(best, ["pack", "island"]).select(
+    return packed.select(
         *pieces.columns, (F.col("pack") * 2**20 + F.col("elite")).alias("sequence_id"),
         (F.sum("length").over(in_bin.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length")).alias("offset"),
     )
