@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nextword.llm import (
     embedding_links,
+    filter_audit,
     line_dedup,
     mixing,
     order_minhash,
@@ -22,11 +23,23 @@ from nextword.llm import (
     secret_scan,
     token_counts,
     toxicity,
+    url_rules,
+    vector_codes,
     vector_search,
 )
 from nextword.llm.tables import read
 
 
+# Path prefixes on hosts and their subdomains that pages are taken from or not.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -84,3 +97,20 @@ def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest others of every fiftieth embedding."""
     return vector_search.nearest_vectors(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with what the code loses."""
+    return vector_codes.code_report(read(spark, data_dir, "embeddings"))
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether ``URL_RULES`` allow every page's address, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read(spark, data_dir, "pages"), rules)
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove in every order, for each language."""
+    documents, failing = filter_audit.failing_ids(read(spark, data_dir, "documents"))
+    return filter_audit.audit_filters(documents, failing, read(spark, data_dir, "labels"))
