@@ -16,6 +16,7 @@ packed each on its own.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from array import array
 from bisect import bisect_left, insort
@@ -35,46 +36,67 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 GROUP_PIECES = 2048
 # Of each group, so many least-filled sequences are packed again, in groups that fill at least GROUP_SEQUENCES.
 LOOSE_SEQUENCES, GROUP_SEQUENCES = 2, 16
-# Words are remembered per worker process; after this many, those not used again are forgotten.
-REMEMBERED_WORDS = 400_000
+# Words are remembered per worker process; once they hold this many characters, those not used again are forgotten.
+REMEMBERED_CHARACTERS = 4_000_000
 TEXTS_AT_ONCE = 256
 
+# How the tokenizer cuts a word in lower case before it merges: endings of English words, letters, single digits, signs.
+PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|(?:[^\w\s]|_)+")
+# Words beyond Latin letters, and those that may hold a special token, are left to the tokenizer, which normalises
+# some of them in ways of its own.
+LEFT_TO_TOKENIZER = re.compile(r"<\||[^\x20-\x7e\xa0-\u02ff]")
+
 
 class WordIds:
     """Token ids of texts as little-endian 32-bit bytes.
 
     White space separates words before merges begin, so a text's ids are those
-    of its words in a row, and each word is tokenised once. New words go
-    through the tokenizer together, kept apart by one of its special tokens.
+    of its words in a row, and each word is tokenised once. New words are cut
+    into pieces, and each new piece goes through the tokenizer once.
     """
 
     def __init__(self, vocabulary: str):
-        self.encode = Tokenizer.from_str(vocabulary).encode_batch_fast
+        tokenizer = Tokenizer.from_str(vocabulary)
+        self.encode = tokenizer.encode_batch_fast
         special = json.loads(vocabulary)["added_tokens"][0]
         self.mark, self.mark_id = special["content"], special["id"]
+        self.ends_piece = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.ends_piece[[n for token, n in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.characters = 0
+
+    def tokenised(self, text: str) -> np.ndarray:
+        return np.array(self.encode([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(self, words: Iterable[str]) -> None:
-        plain = []
+        left, cut = [], {}
         for word in words:
-            if self.mark in word:
-                self.words[word] = array("I", self.encode([word], add_special_tokens=False)[0].ids).tobytes()
+            if LEFT_TO_TOKENIZER.search(word):
+                left.append(word)
             else:
-                plain.append(word)
-        ids = np.array(self.encode([self.mark.join(plain)], add_special_tokens=False)[0].ids, "<u4")
-        ends = [*(4 * np.flatnonzero(ids == self.mark_id)).tolist(), 4 * len(ids)]
-        data, at = ids.tobytes(), 0
-        for word, end in zip(plain, ends, strict=True):
-            self.words[word] = data[at:end]
-            at = end + 4
+                low = word.lower()
+                cut[word] = (low,) if low.isalpha() else PIECE.findall(low)
+        # A piece's ids are those of the word that looks like it, so both share one memory.
+        pieces = list(set().union(*cut.values()).difference(self.words))
+        ids = self.tokenised(" ".join(pieces))
+        self.words.update(zip(pieces, slices(ids, np.flatnonzero(self.ends_piece[ids]) + 1, 0), strict=True))
+        self.words.update((word, b"".join(map(self.words.__getitem__, parts))) for word, parts in cut.items() if parts != (word,))
+
+        marked = [word for word in left if self.mark in word]
+        self.words.update((word, self.tokenised(word).tobytes()) for word in marked)
+        if len(marked) < len(left):
+            plain = [word for word in left if self.mark not in word]
+            ids = self.tokenised(self.mark.join(plain))
+            self.words.update(zip(plain, slices(ids, [*np.flatnonzero(ids == self.mark_id), len(ids)], 1), strict=True))
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.words) > REMEMBERED_WORDS:
-            self.older, self.words = self.words, {}
+        if self.characters > REMEMBERED_CHARACTERS:
+            self.older, self.words, self.characters = self.words, {}, 0
         new = set().union(*split).difference(self.words)
+        self.characters += sum(map(len, new))
         again = new & self.older.keys()
         self.words.update(zip(again, map(self.older.__getitem__, again)))
         new -= again
@@ -84,6 +106,15 @@ class WordIds:
             yield b"".join(map(self.words.__getitem__, words))
 
 
+def slices(ids: np.ndarray, ends: Iterable[int], gap: int) -> list[bytes]:
+    """The bytes of ``ids`` up to each of ``ends``, leaving out ``gap`` ids after each."""
+    data, found, at = ids.tobytes(), [], 0
+    for end in np.asarray(ends).tolist():
+        found.append(data[4 * at:4 * end])
+        at = end + gap
+    return found
+
+
 @lru_cache(maxsize=2)
 def word_ids(vocabulary: str) -> WordIds:
     return WordIds(vocabulary)
