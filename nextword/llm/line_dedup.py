@@ -41,20 +41,27 @@ def line_key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(SPACE)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def key_columns(key: Column, shards: int) -> list[Column]:
-    """128 bits of the key's hash, and its shard."""
-    a = F.xxhash64(key)
-    return [F.pmod(F.shiftright(a, 20), F.lit(shards)).cast("int").alias("shard"), a.alias("key_a"), F.xxhash64(key, F.lit(1)).alias("key_b")]
+def hashes(key: Column) -> list[Column]:
+    """Two independent hashes of the key, 128 bits together."""
+    return [F.xxhash64(key).alias("key_a"), F.xxhash64(F.lit(1), key).alias("key_b")]
 
 
-def text_lines(documents: DataFrame, shards: int) -> DataFrame:
-    """The long enough lines of each document: id, a hash of the text, line number and key."""
+def sharded(keys: DataFrame, shards: int) -> DataFrame:
+    return keys.withColumn("shard", F.pmod(F.shiftright("key_a", 20), F.lit(shards)).cast("int"))
+
+
+def text_lines(documents: DataFrame) -> DataFrame:
+    """The long enough lines of each document: id, a hash of the text, line number and hashes of the key."""
     text = F.coalesce("text", F.lit(""))
     lines = documents.filter("doc_id is not null").select(
         "doc_id", F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n", -1)).alias("line_no", "line")
     )
     keyed = lines.withColumn("key", line_key(F.col("line"))).filter(F.length("key") >= LEAST)
-    return keyed.select("doc_id", "text_hash", "line_no", *key_columns(F.col("key"), shards))
+    return keyed.select("doc_id", "text_hash", "line_no", *hashes(F.col("key")))
+
+
+def line_holders(documents: DataFrame) -> DataFrame:
+    return stored(text_lines(documents).select("doc_id", "key_a", "key_b").distinct(), "line-holders-new")
 
 
 def count_holders(holders: DataFrame) -> DataFrame:
@@ -63,7 +70,7 @@ def count_holders(holders: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LineIndex:
-    """One version of an index. ``shards`` should keep a shard's keys to a few million; it stays as chosen first."""
+    """One version of an index. The number of ``shards`` stays as chosen first."""
 
     holders: DataFrame
     counts: DataFrame
@@ -71,16 +78,18 @@ class LineIndex:
     shards: int
 
     @staticmethod
-    def of(documents: DataFrame, shards: int = 64) -> LineIndex:
-        """The index of a first set of documents."""
-        holders = stored(text_lines(documents, shards).select("doc_id", *KEY).distinct(), "line-holders")
+    def of(documents: DataFrame, shard_keys: int = 2_000_000, least_shards: int = 64) -> LineIndex:
+        """The index of a first set of documents. No shard starts with many more keys than ``shard_keys``."""
+        holders = line_holders(documents)
+        shards = max(least_shards, -(-holders.count() // shard_keys))
+        holders = sharded(holders, shards)
         counts = stored(count_holders(holders), "line-counts")
         return LineIndex(holders, counts, stored(build_filters(counts), "line-filters"), shards)
 
     def insert(self, documents: DataFrame) -> LineIndex:
         """The index with further documents; ids that it has already are ignored."""
-        came = text_lines(documents, self.shards).select("doc_id", *KEY).distinct()
-        came = stored(came.join(self.holders.select("doc_id").distinct(), "doc_id", "left_anti"), "line-holders-new")
+        new = documents.join(self.holders.select("doc_id").distinct(), "doc_id", "left_anti")
+        came = sharded(line_holders(new), self.shards)
         asked = stored(ask_filters(count_holders(came), self.filters), "line-keys-asked")
         known = asked.filter("maybe").join(self.counts.withColumnsRenamed({"documents": "had", "owner": "old"}), KEY, "left")
         changed = known.select(
@@ -107,19 +116,20 @@ class LineIndex:
         """``documents``, which the index holds, without their repeated lines, and with two more columns:
         ``n_lines`` before dropping and ``n_dropped``."""
         shared = self.counts.filter("documents > 1").select(*KEY, "owner")
-        dropped = (
-            text_lines(documents, self.shards).join(shared, KEY).filter("doc_id != owner")
-            .groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("dropped"))
+        gone = (
+            sharded(text_lines(documents), self.shards).join(shared, KEY).filter("doc_id != owner")
+            .groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("line_nos"))
             .withColumnsRenamed({"doc_id": "of_id", "text_hash": "of_text"})
         )
-        text = F.coalesce("text", F.lit(""))
+        text = F.coalesce(documents["text"], F.lit(""))
+        # Columns are named by their table: documents may have any others.
         return (
-            documents.join(dropped, (F.col("doc_id") == F.col("of_id")) & (F.xxhash64(text) == F.col("of_text")), "left")
+            documents.join(gone, (documents["doc_id"] == gone["of_id"]) & (F.xxhash64(text) == gone["of_text"]), "left")
             .select(
                 *[documents[c] for c in documents.columns if c not in ("text", "n_lines", "n_dropped")],
-                without_lines(text, F.coalesce("dropped", F.array().cast("array<int>"))).alias("text"),
+                without_lines(text, F.coalesce(gone["line_nos"], F.array().cast("array<int>"))).alias("text"),
                 (F.regexp_count(text, F.lit("\n")) + 1).cast("long").alias("n_lines"),
-                F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+                F.coalesce(F.size(gone["line_nos"]), F.lit(0)).cast("long").alias("n_dropped"),
             )
         )
 
