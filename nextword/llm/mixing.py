@@ -172,11 +172,12 @@ def mix_documents(documents: DataFrame, **options) -> DataFrame:
     """The mixed corpus: rows of ``documents``, repeated as often as they are taken, each shard of
     the mix in one partition or more and in random order there. Documents without words stay once,
     as they weigh nothing. Options are those of ``plan_mix``."""
-    plan = plan_mix(documents, **options).filter("shard is not null or size = 0").select(
-        F.col("doc_id").alias("mixed_id"), "shard", "place"
-    )
-    mixed = documents.join(plan, documents["doc_id"].eqNullSafe(plan["mixed_id"]))
-    return mixed.repartition("shard").sortWithinPartitions("shard", "place").select(documents["*"])
+    plan = plan_mix(documents, **options).filter("shard is not null or size = 0").select("doc_id", "shard", "place")
+    mixed = documents.join(plan, documents["doc_id"].eqNullSafe(plan["doc_id"]))
+    # Shards are cut as finely as the session cuts its shuffles, which should grow with the corpus.
+    cuts = 1 + int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 16
+    mixed = mixed.repartition(plan["shard"], F.pmod(plan["place"], F.lit(cuts)))
+    return mixed.sortWithinPartitions(plan["shard"], plan["place"]).select(documents["*"])
 
 
 def words_taken(documents: DataFrame, **options) -> DataFrame:
