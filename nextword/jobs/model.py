@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import counts as C
-from ..operators import ranking, scoring, statistics
+from ..operators import prefixes, ranking, scoring, statistics
 from . import inputs
 
 
@@ -76,8 +76,9 @@ def attach_total_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolation_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence weights k3 and k2 of every trigram."""
-    stats = inputs.stats(spark, data_dir)
-    return scoring.interpolation_weights(stats).select("w1", "w2", "w3", "n3", "n2", "k3", "k2")
+    counts = inputs.counts(spark, data_dir)
+    paired = counts.join(C.suffix_counts(counts), ["w2", "w3"])
+    return scoring.interpolation_weights(paired).select("w1", "w2", "w3", "n3", "n2", "k3", "k2")
 
 
 def score_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def top_k_next_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per word pair: candidates, best word, best score and its margin."""
-    return ranking.context_concentration(inputs.knowledge_base(spark, data_dir))
+    return ranking.context_concentration(inputs.knowledge_base(spark, data_dir), inputs.counts(spark, data_dir))
 
 
 def compat_layout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +112,8 @@ def compat_layout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = inputs.counts(spark, data_dir)
     has_comma = F.col("w1").contains(",") | F.col("w2").contains(",") | F.col("w3").contains(",")
     return counts.filter(has_comma)
+
+
+def complete_half_typed_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best next words of every word pair for every beginning of a word."""
+    return prefixes.complete_half_typed_words(inputs.knowledge_base(spark, data_dir), 5)

@@ -5,10 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import counts as C
 from ..operators import feedback as FB
-from ..operators import completion, fitting, ranking
+from ..operators import completion, fitting, kneser_ney, prefixes, pruning, ranking, typos
 from ..operators import requests as RQ
 from ..session import new_work_folder
+from ..sources import kb_store
+from ..sources.folders import written
 from . import inputs
 
 
@@ -96,3 +99,48 @@ def fit_interpolation_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
     shared_folder(spark)
     return fitting.fit_interpolation_weights(est.checkpoint(eager=True))
+
+
+def lookup_from_stored_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All next words of the word pairs users asked about, read from a store laid out for lookup."""
+    root = new_work_folder(spark, "lookup")
+    kb_store.write_store(written(inputs.knowledge_base(spark, data_dir), f"{root}/knowledge-base"), f"{root}/store")
+    return kb_store.look_up(spark, f"{root}/store", RQ.asked_contexts(inputs.requests(spark, data_dir)))
+
+
+def answer_misspelled_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next words for word pairs that are unknown because of a typing error."""
+    contexts = C.context_counts(inputs.yearly_counts(spark, data_dir))
+    meant = typos.meant_contexts(RQ.asked_contexts(inputs.requests(spark, data_dir)), contexts)
+    meant = written(meant, new_work_folder(spark, "meant-contexts") + "/meant")
+    return typos.answer_misspelled_contexts(inputs.knowledge_base(spark, data_dir, meant), meant)
+
+
+def kneser_ney_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus scored with Kneser-Ney smoothing. How well these scores and the blended ones predict
+    what users typed is written beside them, as ``perplexity``."""
+    root = new_work_folder(spark, "kneser-ney")
+    scores = written(kneser_ney.kneser_ney_scores(inputs.counts(spark, data_dir)), f"{root}/knowledge-base")
+    compare_smoothing(spark, data_dir, scores).write.parquet(f"{root}/perplexity")
+    return scores
+
+
+def compare_smoothing(spark: SparkSession, data_dir: str, scores: DataFrame | None = None) -> DataFrame:
+    """The perplexity of Kneser-Ney scores and of the blended ones, on the typed words that both can score."""
+    if scores is None:
+        scores = kneser_ney.kneser_ney_scores(inputs.counts(spark, data_dir))
+    return kneser_ney.compare_perplexity(
+        scores, asked_knowledge_base(spark, data_dir), inputs.requests(spark, data_dir), inputs.feedback(spark, data_dir)
+    )
+
+
+def pruned_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest trigrams that keep 95% of what trigrams gain over shorter estimates."""
+    return pruning.prune_knowledge_base(inputs.stats(spark, data_dir), inputs.requests(spark, data_dir))
+
+
+def keystroke_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of characters that users need not have typed with five suggestions in view."""
+    return prefixes.keystroke_savings(
+        asked_knowledge_base(spark, data_dir), inputs.requests(spark, data_dir), inputs.feedback(spark, data_dir)
+    )

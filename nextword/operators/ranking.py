@@ -60,14 +60,16 @@ def predict_next_words(kb: DataFrame, contexts: DataFrame, k: int = 5) -> DataFr
     return top_k_next_words(asked, k)
 
 
-def context_concentration(kb: DataFrame) -> DataFrame:
+def context_concentration(kb: DataFrame, trigrams: DataFrame | None = None) -> DataFrame:
     """Per context: candidates, the best word and score, and the margin of the
     best score over the second (NULL with one candidate or a NULL score).
 
     Candidates are counted by an aggregate; the two best come from a group
     limit of 2, so no context is ever held whole in one task's memory.
+    ``trigrams``, such as the totals that ``kb`` was scored from, spare the count
+    the work of scoring.
     """
-    sizes = kb.groupBy(*CONTEXT).agg(F.count(F.lit(1)).alias("n_candidates"))
+    sizes = (kb if trigrams is None else trigrams).groupBy(*CONTEXT).agg(F.count(F.lit(1)).alias("n_candidates"))
     best = (
         top_k_next_words(kb, 2)
         .groupBy(*CONTEXT)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -76,3 +76,9 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, for tables that several steps use."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

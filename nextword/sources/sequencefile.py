@@ -15,6 +15,9 @@ and kept as Parquet (see ``plans.build.ingest_records``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from . import folders
 
 SEQ_SCHEMA = "key long, value string"
 SHARD_SCHEMA = "shard_id long, key long, value string"
@@ -27,21 +30,29 @@ def scan_sequencefile(spark: SparkSession, path: str, min_splits: int | None = N
     return spark.createDataFrame(rdd, SEQ_SCHEMA)
 
 
+def matching_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that ``path``, a file, folder or glob, stands for."""
+    fs, hadoop_path = folders._fs(spark, path)
+    found = []
+    for status in fs.globStatus(hadoop_path) or []:
+        inside = fs.listStatus(status.getPath()) if status.isDirectory() else [status]
+        found += [f.getPath().toString() for f in inside if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
+    return found
+
+
 def scan_shards(spark: SparkSession, manifest: DataFrame, min_splits: int | None = None) -> DataFrame:
     """Records of every shard listed in ``manifest`` (shard_id, path) as
     (shard_id, key, value), repeats kept and values untouched.
 
-    The manifest is a file listing (one row per shard file), which is all the
-    driver reads; each shard becomes its own Hadoop input, so every record is
-    tagged with the shard it came from.
+    The manifest is a file listing, which is all the driver reads. All files
+    are one Hadoop input; each record is tagged by the file it came from.
     """
-    sc = spark.sparkContext
     listing = manifest.select("shard_id", "path").collect()
-    if not listing:
+    files = [(file, int(r["shard_id"])) for r in listing for file in matching_files(spark, r["path"])]
+    if not files:
         return spark.createDataFrame([], SHARD_SCHEMA)
-
-    def tagged(shard_id: int, path: str):
-        return sc.sequenceFile(path, minSplits=min_splits).map(lambda kv, s=shard_id: (s, kv[0], kv[1]))
-
-    rdd = sc.union([tagged(int(r["shard_id"]), r["path"]) for r in listing])
-    return spark.createDataFrame(rdd, SHARD_SCHEMA)
+    records = scan_sequencefile(spark, ",".join(sorted({file for file, _ in files})), min_splits)
+    return (
+        records.withColumn("file", F.input_file_name())
+        .join(spark.createDataFrame(files, "file string, shard_id long"), "file").select("shard_id", "key", "value")
+    )

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import schemas
 from ..functions.time import utc_hour_start
 from ..operators import ranking
-from ..operators.requests import request_contexts, serve_prediction_requests
+from ..operators.requests import asked_contexts, request_contexts, serve_prediction_requests
 from ..plans import versions
-from ..sources import folders
+from ..sources import folders, kb_store
 from . import tables
 
 RANKED = "w1 string, w2 string, w3 string, prob double, rank long"
@@ -19,16 +18,15 @@ RANKED = "w1 string, w2 string, w3 string, prob double, rank long"
 ANSWERS = "request_id long, w1 string, w2 string, rank long, w3 string, prob double"
 
 
-def serve_request_stream(spark: SparkSession, requests: DataFrame, kb_path: str, root: str) -> DataFrame:
+def serve_request_stream(spark: SparkSession, requests: DataFrame, store: str, root: str) -> DataFrame:
     """Answers each request of the stream once with up to its k best words,
-    against the knowledge base stored at ``kb_path``.
+    against the knowledge base that ``kb_store.write_store`` wrote to ``store``.
 
     Re-sent copies (same request_id) are dropped across batches however late
     they come, and requests are answered in whatever order their files arrive.
     The ids seen so far are streaming state, which ``build_session`` keeps on
-    disk. Each micro-batch is answered by
-    the batch serving operator: only the contexts the batch asks about are
-    ranked, with a group limit of the batch's largest k, so any k is answered
+    disk. Each micro-batch reads only the parts of the store that its contexts
+    fall in, and is answered by the batch serving operator, with a group limit of the batch's largest k, so any k is answered
     exactly and no context is ranked whole. Answers are written under a
     version keyed by the batch id, so a replayed batch answers nothing twice.
     """
@@ -37,7 +35,7 @@ def serve_request_stream(spark: SparkSession, requests: DataFrame, kb_path: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work(version: str) -> None:
-            kb = spark.read.schema(schemas.KB).parquet(kb_path)
+            kb = kb_store.look_up(spark, store, asked_contexts(batch))
             serve_prediction_requests(kb, batch).write.parquet(f"{version}/rows")
 
         tables._once(spark, answers, batch_id, work)

@@ -120,3 +120,31 @@ def test_models_per_corpus_are_independent(spark, tmp_path):
         alone = variants.knowledge_base(records.filter(F.col("shard_id") == shard))
         mine = kb.filter(F.col("corpus") == corpus).drop("corpus")
         assert _rows(mine) == _rows(alone)
+
+
+def test_refresh_merges_records_without_a_shard_once(spark, tmp_path):
+    rows = [(0, "a b c\t2000\t3", 1), (0, "a b d\t2000\t1", None), (1, "a b d\t2001\t1", None)]
+    raw = spark.createDataFrame(rows, "key long, value string, shard_id long")
+    shards = spark.createDataFrame([], "shard_id long, landed_at timestamp")
+    first = incremental.refresh(spark, raw, shards, str(tmp_path))
+    assert _rows(incremental.knowledge_base(spark, first)) == _rows(variants.knowledge_base(ingest.valid_records(raw)))
+    assert incremental.refresh(spark, raw, shards, str(tmp_path)) == first
+
+
+def test_extending_by_files_in_any_order(spark, tmp_path):
+    """Two files have equal records, which count twice."""
+    old = spark.createDataFrame([(0, "a b c\t2000\t3", 1), (1, "x y z\t2000\t1", 1)], "key long, value string, shard_id long")
+    lines = [["a b c\t1999\t2", "a b d\t1999\t4", "broken"], ["q b c\t1999\t5", None], ["q b c\t1999\t5", None]]
+    for n, values in enumerate(lines):
+        spark.sparkContext.parallelize(list(enumerate(values)), 1).filter(lambda r: r[1]).saveAsSequenceFile(str(tmp_path / f"f{n}"))
+    files = spark.createDataFrame([(n, str(tmp_path / f"f{n}" / "part-00000")) for n in range(3)], "file_id long, path string")
+    new = spark.createDataFrame([(n, v, 2) for values in lines for n, v in enumerate(values)], "key long, value string, shard_id long")
+    want = _rows(variants.knowledge_base(ingest.valid_records(old.unionByName(new))))
+    shards = spark.createDataFrame([], "shard_id long, landed_at timestamp")
+    for name, order in (("one", [[2], [0, 2], [1, 0]]), ("all", [[0, 1, 2]])):
+        root = str(tmp_path / name)
+        incremental.refresh(spark, old, shards, root)
+        for some in order:
+            last = incremental.extend(spark, files.filter(files.file_id.isin(some)), root)
+        assert _rows(incremental.knowledge_base(spark, last)) == want
+        assert incremental.extend(spark, files, root) == last == incremental.refresh(spark, old, shards, root)
