@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import counts as C
-from ..operators import prefixes, ranking, scoring, statistics
+from ..operators import classes, prefixes, ranking, scoring, statistics
 from . import inputs
 
 
@@ -117,3 +117,8 @@ def compat_layout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def complete_half_typed_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best next words of every word pair for every beginning of a word."""
     return prefixes.complete_half_typed_words(inputs.knowledge_base(spark, data_dir), 5)
+
+
+def word_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All words sorted into 50 classes by the words beside them."""
+    return classes.word_classes(inputs.counts(spark, data_dir), 50)

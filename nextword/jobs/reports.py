@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, hygiene, ingest, profiles, ranking, scoring, spelling, statistics
+from ..operators import approx, hygiene, ingest, phrases, profiles, ranking, scoring, spelling, statistics, trends
 from ..operators import counts as C
 from ..session import new_work_folder
 from ..sources import tables
@@ -121,3 +121,15 @@ def knowledge_base_from_documents(spark: SparkSession, data_dir: str) -> DataFra
     """The knowledge base built from documents."""
     counts = C.trigram_counts(trigrams_from_documents(spark, data_dir))
     return scoring.score_trigrams(statistics.trigram_statistics(counts))
+
+
+def trigram_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each trigram, the year in which its share of the corpus changed most."""
+    return trends.trigram_change_points(inputs.ngrams(spark, data_dir))
+
+
+def merge_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed phrases of the documents, whose texts are written with each phrase as one word."""
+    units = phrases.merge_phrases(inputs.documents(spark, data_dir))
+    phrases.merged_texts(units).write.parquet(new_work_folder(spark, "merged-texts") + "/texts")
+    return phrases.phrase_counts(units)
