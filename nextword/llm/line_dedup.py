@@ -38,7 +38,13 @@ KEY = ["shard", "key_a", "key_b"]
 
 
 def line_key(line: Column) -> Column:
-    return F.translate(F.btrim(line, F.lit(SPACE)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    """The line without white space at its ends and with A-Z in lower case."""
+    trimmed = F.btrim(line, F.lit(SPACE))
+    # ``lower`` is much faster, and changes nothing but A-Z if all characters are single bytes.
+    plain = F.octet_length(trimmed) == F.length(trimmed)
+    return F.when(plain, F.lower(trimmed)).otherwise(
+        F.translate(trimmed, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    )
 
 
 def hashes(key: Column) -> list[Column]:
@@ -61,7 +67,7 @@ def text_lines(documents: DataFrame) -> DataFrame:
 
 
 def line_holders(documents: DataFrame) -> DataFrame:
-    return stored(text_lines(documents).select("doc_id", "key_a", "key_b").distinct(), "line-holders-new")
+    return text_lines(documents).select("doc_id", "key_a", "key_b").distinct()
 
 
 def count_holders(holders: DataFrame) -> DataFrame:
@@ -80,7 +86,7 @@ class LineIndex:
     @staticmethod
     def of(documents: DataFrame, shard_keys: int = 2_000_000, least_shards: int = 64) -> LineIndex:
         """The index of a first set of documents. No shard starts with many more keys than ``shard_keys``."""
-        holders = line_holders(documents)
+        holders = stored(line_holders(documents), "line-holders")
         shards = max(least_shards, -(-holders.count() // shard_keys))
         holders = sharded(holders, shards)
         counts = stored(count_holders(holders), "line-counts")
@@ -88,8 +94,8 @@ class LineIndex:
 
     def insert(self, documents: DataFrame) -> LineIndex:
         """The index with further documents; ids that it has already are ignored."""
-        new = documents.join(self.holders.select("doc_id").distinct(), "doc_id", "left_anti")
-        came = sharded(line_holders(new), self.shards)
+        came = line_holders(documents).join(self.holders.select("doc_id").distinct(), "doc_id", "left_anti")
+        came = sharded(stored(came, "line-holders-new"), self.shards)
         asked = stored(ask_filters(count_holders(came), self.filters), "line-keys-asked")
         known = asked.filter("maybe").join(self.counts.withColumnsRenamed({"documents": "had", "owner": "old"}), KEY, "left")
         changed = known.select(
