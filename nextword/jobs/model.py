@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import counts as C
-from ..operators import classes, prefixes, ranking, scoring, statistics
+from ..operators import classes, likeness, prefixes, ranking, scoring, statistics
 from . import inputs
 
 
@@ -122,3 +122,8 @@ def complete_half_typed_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All words sorted into 50 classes by the words beside them."""
     return classes.word_classes(inputs.counts(spark, data_dir), 50)
+
+
+def alike_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every word pair, up to five others that are followed by much the same words."""
+    return likeness.alike_contexts(inputs.counts(spark, data_dir), 5)
