@@ -87,22 +87,49 @@ def ordered_samples(runs: np.ndarray) -> list[int]:
     return keys.astype(np.int64).tolist()
 
 
+class RunPlaces:
+    """Where each run stands in a text, in memory that grows with the text's length alone.
+
+    A run has a list of its places. Only those that hold more than one in 1024 of
+    all places, of which there are few, have a bit for every place of the text.
+    """
+
+    def __init__(self, runs: np.ndarray):
+        order = np.argsort(runs, kind="stable")
+        values, starts = np.unique(runs[order], return_index=True)
+        self.order, self.frequent = order, {}
+        ends = np.r_[starts[1:], len(runs)]
+        for n in np.flatnonzero(ends - starts > max(16, len(runs) // 1024)):
+            present = np.zeros(len(runs), bool)
+            present[order[starts[n]:ends[n]]] = True
+            self.frequent[int(values[n])] = int.from_bytes(np.packbits(present, bitorder="little").tobytes(), "little")
+        self.ranges = dict(zip(values.tolist(), zip(starts.tolist(), ends.tolist(), strict=True), strict=True))
+
+    def bits(self, run: int, low: int, width: int) -> int:
+        """The places of ``run`` from ``low`` on as bits, as far as ``width`` has bits."""
+        every = self.frequent.get(run)
+        if every is not None:
+            return (every >> low if low >= 0 else every << -low) & width
+        start, end = self.ranges.get(run, (0, 0))
+        found = 0
+        for place in self.order[start:end].tolist():
+            if place >= low:
+                found |= 1 << place - low
+        return found & width
+
+
 def aligned_in_band(one: np.ndarray, other: np.ndarray, band: int) -> int:
     """Length of the longest common subsequence that pairs only places at most ``band`` apart.
 
     One bit per place of ``one`` in the band around the current place of
     ``other``; a cleared bit that leaves the band counts.
     """
-    where: dict[int, int] = {}
-    for i, run in enumerate(one.tolist()):
-        where[run] = where.get(run, 0) | 1 << i
+    where = RunPlaces(one)
     width = (1 << 2 * band + 1) - 1
     row, aligned = width, 0  # bit k stands for place j - band + k
     for j, run in enumerate(other.tolist()):
-        matches = where.get(run, 0)
+        matches = where.bits(run, j - band, width)
         if matches:
-            low = j - band
-            matches = (matches >> low if low >= 0 else matches << -low) & width
             hit = row & matches
             row = ((row + hit) | (row - hit)) & width
         aligned += not row & 1

@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextword.llm.memo import Memo
@@ -290,10 +290,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 5000) ->
     return train([r["text"] for r in rows], [int(r["toxic"] > 0) for r in rows])
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """``documents`` with a column ``toxicity``, from 0 to 1; a column of that name is replaced."""
+def toxicity_column(documents: DataFrame, model: ToxicityModel | None) -> Column:
+    """The toxicity of the column ``text`` of ``documents``, from 0 to 1."""
     if model is None:
-        return documents.withColumn("toxicity", F.lit(0.0))
+        return F.lit(0.0)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -301,4 +301,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFra
         for texts in batches:
             yield pd.Series(shared.value.score(texts), dtype="float64")
 
-    return documents.withColumn("toxicity", toxicity(F.coalesce("text", F.lit(""))))
+    return toxicity(F.coalesce("text", F.lit("")))
+
+
+def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
+    """``documents`` with a column ``toxicity``, from 0 to 1; a column of that name is replaced."""
+    return documents.withColumn("toxicity", toxicity_column(documents, model))
+
+
+def drop_toxic(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
+    """The ``documents`` that do not count as toxic, with their own columns, whatever their names."""
+    return documents.filter(toxicity_column(documents, model) < TOXIC)
