@@ -19,7 +19,7 @@ from nextword.llm.tables import read, stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, read(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).filter(F.col("toxicity") < toxicity.TOXIC).select(docs.columns)
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
