@@ -82,3 +82,14 @@ def test_document_trigrams(spark):
     )
     got = sorted(tuple(r) for r in trigrams_from_text(docs, year=F.lit(2000) + F.col("doc_id") % 10).collect())
     assert got == [("a", "b", "c", 2001, 1), ("b", "c", "d", 2001, 1), ("x", "y", "z", 2004, 1)]
+
+
+def test_small_files_are_spread_without_sorting_them(spark, tmp_path):
+    from nextword.sources import tables
+
+    rows = spark.range(40).selectExpr("id % 30 AS key", "'a b c\t2000\t1' AS value", "1L AS shard_id")
+    rows.coalesce(1).write.parquet(str(tmp_path / "records"))
+    spread = tables.read_raw_records(spark, str(tmp_path / "records"))
+    plan = spread._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" in plan and "RoundRobin" not in plan
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, rows.collect()))
