@@ -35,8 +35,10 @@ def serve_request_stream(spark: SparkSession, requests: DataFrame, store: str, r
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work(version: str) -> None:
-            kb = kb_store.look_up(spark, store, asked_contexts(batch))
-            serve_prediction_requests(kb, batch).write.parquet(f"{version}/rows")
+            # Read back, as every use of the batch itself would run the stream's query again.
+            known = folders.written(batch, f"{version}/requests")
+            kb = kb_store.look_up(spark, store, asked_contexts(known))
+            serve_prediction_requests(kb, known).write.parquet(f"{version}/rows")
 
         tables._once(spark, answers, batch_id, work)
 
