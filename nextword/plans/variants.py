@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..functions.time import utc_instant
 from ..operators import counts as C
 from ..operators import ranking, scoring, statistics
@@ -30,12 +31,18 @@ def counted_once(records: DataFrame) -> DataFrame:
     De-duplication is keyed on (shard_id, key) alone, which spreads evenly
     however popular a trigram is (a trigram key could hold a third of all
     records); copies inside one task are dropped before the shuffle.
+    The smallest copy is kept, as ``dropDuplicates`` may keep another each time,
+    so that Spark would count the trigrams anew for every total.
     """
-    return records.dropDuplicates(["shard_id", "key"])
+    source = ["shard_id", "key"]
+    rest = [c for c in records.columns if c not in source]
+    kept = records.groupBy(*source).agg(F.min(F.struct(*rest)).alias("record")).select(*source, "record.*")
+    return schemas.words_not_null(kept.select(records.columns))
 
 
 def deduplicated_knowledge_base(records: DataFrame) -> DataFrame:
-    return knowledge_base(counted_once(records))
+    # The model has no use for years, which would be shuffled with every record.
+    return knowledge_base(counted_once(records.drop("year")))
 
 
 def records_with_corpus(records: DataFrame, shards: DataFrame) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from nextword import schemas
 from nextword.jobs import inputs
+from nextword.plans import variants
 
 
 def _plan(df) -> str:
@@ -75,3 +78,26 @@ def test_document_statistics_reuse_one_trigram_shuffle(spark, small):
     kb = reports.knowledge_base_from_documents(spark, small)
     kb.collect()
     assert "ReusedExchange" in kb._jdf.queryExecution().executedPlan().toString()
+
+
+def test_totals_of_records_counted_once_share_one_trigram_shuffle(spark):
+    def stages(name: str, records) -> int:
+        """How many stages a model of ``records`` runs."""
+        spark.sparkContext.setJobGroup(name, name)
+        variants.knowledge_base(records).write.format("noop").mode("overwrite").save()
+        tracker = spark.sparkContext.statusTracker()
+        found = {n for job in tracker.getJobIdsForGroup(name) for n in tracker.getJobInfo(job).stageIds}
+        return sum(bool((stage := tracker.getStageInfo(n)) and stage.numCompletedTasks) for n in found)
+
+    words = [F.concat(F.lit("w"), (F.col("id") % n).cast("string")).alias(w) for w, n in (("w1", 5), ("w2", 7), ("w3", 11))]
+    records = spark.range(500).select(
+        (F.col("id") % 3).alias("shard_id"), F.col("id").alias("key"), *words, F.lit(2000).alias("year"), F.col("id").alias("occurrences")
+    )
+    records = schemas.words_not_null(records.union(records))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert stages("counted once", variants.counted_once(records)) == stages("all records", records) + 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
