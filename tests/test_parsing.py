@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from nextword.functions.parsing import last_two_tokens
+from nextword.functions.parsing import last_two_tokens, split_fields
 from nextword.operators import ingest
 from nextword.sources.documents import trigrams_from_text
 
@@ -28,6 +28,16 @@ CASES = [
 ]
 
 
+def test_ordinary_lines_are_split_without_a_regular_expression(spark):
+    spaces = [" ", "\t", "\n", "\x0b", "\f", "\r", "  ", " \t", "\t\t", "\r\n", "\u00a0"]
+    lines = [(f"{start}a{s}b{t}c{end}",) for s in spaces for t in spaces for start in ("", " ") for end in ("", "\t", "\r")]
+    lines = spark.createDataFrame([*lines, ("",), (" ",), (None,)], "value string")
+    runs = F.split(F.regexp_replace("value", r"[ \t\n\x0B\f\r]+\z", ""), r"[ \t\n\x0B\f\r]+")
+    assert lines.filter(~split_fields(F.col("value")).eqNullSafe(runs)).isEmpty()
+    plan = lines.select(split_fields(F.col("value")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "ELSE split(" in plan and ",  , -1)" in plan.split("ELSE split(")[1]
+
+
 def test_reasons_and_positional_fields(spark):
     raw = spark.createDataFrame([(i, v, 1) for i, (v, _, _) in enumerate(CASES)],
                                 "key long, value string, shard_id long")
